@@ -74,6 +74,31 @@ def parse_reading_line(value: Column | str) -> Column:
     )
 
 
+def with_parsed_reading(df, value: str = "value", prefix: str = "_p_"):
+    """Add ``{prefix}valid, {prefix}id, {prefix}timestamp, {prefix}temperature`` to ``df``.
+
+    Staged projections: every later step refers to the earlier columns instead
+    of repeating their expressions, which keeps plans and generated code small
+    where the typed fields are used many times (as in the record text).
+    """
+    fields = split_fields(value)
+    f3 = F.regexp_replace(F.get(F.col(f"{prefix}fields"), 2), EDGE_CONTROL, "")
+    f2 = F.get(F.col(f"{prefix}fields"), 1)
+    staged = (df.withColumn(f"{prefix}fields", fields)
+              .withColumn(f"{prefix}ts", F.when(f2.rlike(LONG_TEXT), f2.try_cast("bigint")))
+              .withColumn(f"{prefix}f3", f3))
+    temp = F.col(f"{prefix}f3")
+    staged = staged.withColumn(f"{prefix}t", F.when(temp.rlike(DOUBLE_TEXT), temp.try_cast("double")))
+    valid = F.coalesce((F.size(F.col(f"{prefix}fields")) >= 3) & F.col(f"{prefix}ts").isNotNull()
+                       & F.col(f"{prefix}t").isNotNull(), F.lit(False))
+    staged = staged.withColumn(f"{prefix}valid", valid)
+    ok = F.col(f"{prefix}valid")
+    return (staged.withColumn(f"{prefix}id", F.when(ok, F.get(F.col(f"{prefix}fields"), 0)))
+            .withColumn(f"{prefix}timestamp", F.when(ok, F.col(f"{prefix}ts")))
+            .withColumn(f"{prefix}temperature", F.when(ok, F.col(f"{prefix}t")))
+            .drop(f"{prefix}fields", f"{prefix}ts", f"{prefix}f3", f"{prefix}t"))
+
+
 def is_high(temperature: Column | str, threshold: float = DEFAULT_THRESHOLD) -> Column:
     """True when the temperature is above the threshold and not NaN.
 

@@ -44,31 +44,33 @@ def count_window_mean(df: DataFrame, size: int = 10, slide: int = 2, key: str =
 
     summary = d.groupBy(*KEY_COLS, BUCKET).agg(F.count("*").alias("_bn"))
     earlier = Window.partitionBy(*KEY_COLS).orderBy(BUCKET).rowsBetween(UNBOUNDED, -1)
-    carry = summary.select(*KEY_COLS, BUCKET, "_bn",
+    carry = summary.select(*KEY_COLS, BUCKET,
                            F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_before"),
                            F.lit(0).alias(_POS))
     data = d.withColumn(_POS, F.lit(1))
+    # Both branches below read exactly these columns, so the shuffle of the
+    # union is computed once and reused by the second branch.
     u = data.unionByName(carry, allowMissingColumns=True)
 
     part = Window.partitionBy(*KEY_COLS, BUCKET)
     run = part.orderBy(_POS, order)
     u = (u.withColumn("_before", F.max("_before").over(part))
-         .withColumn("_bn", F.max("_bn").over(part))
          .withColumn("_lrn", F.sum(_POS).over(run.rowsBetween(UNBOUNDED, 0)))
-         .withColumn("_local_mean", F.avg(value).over(run.rowsBetween(-(size - 1), 0)))
-         .where(F.col(_POS) == 1)
          .withColumn("n", (F.col("_before") + F.col("_lrn")).cast("long")))
 
     fires = (F.col("n") % slide) == 0
     if full_only:
         fires = fires & (F.col("n") >= size)
 
-    inner = (u.where((F.col("_lrn") >= size) & fires)
-             .select(key, order, "n", F.col("_local_mean").alias("mean_temperature")))
+    inner = (u.withColumn("mean_temperature", F.avg(value).over(run.rowsBetween(-(size - 1), 0)))
+             .where((F.col(_POS) == 1) & (F.col("_lrn") >= size) & fires)
+             .select(key, order, "n", "mean_temperature"))
 
+    from_end = F.row_number().over(part.orderBy(F.col(_POS).desc(), F.col(order).desc()))
     head = F.col("_lrn") < size
-    tail = F.col("_lrn") > F.col("_bn") - (size - 1)
-    edge = u.where(head | tail).select(*KEY_COLS, key, order, value, "n", head.alias("_head"))
+    edge = (u.withColumn("_from_end", from_end)
+            .where((F.col(_POS) == 1) & (head | (F.col("_from_end") < size)))
+            .select(*KEY_COLS, key, order, value, "n", head.alias("_head")))
     frame = Window.partitionBy(*KEY_COLS).orderBy("n").rangeBetween(-(size - 1), 0)
     edge_fires = (edge.withColumn("mean_temperature", F.avg(value).over(frame))
                   .where(F.col("_head") & fires)

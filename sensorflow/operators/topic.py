@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions.readings import (ALARM_LABEL, DEFAULT_THRESHOLD, NORMAL_LABEL, is_high,
-                                           is_utf8, parse_reading_line, record_text, utf8_text)
+                                           is_utf8, record_text, utf8_text, with_parsed_reading)
 
 
 def decoded(records: DataFrame) -> DataFrame:
@@ -25,17 +25,16 @@ def labelled_messages(records: DataFrame, label: str = "kafka") -> DataFrame:
 
 def reformatted(records: DataFrame) -> DataFrame:
     """Valid payloads rewritten to record text; others unchanged. ``partition, offset, value``."""
-    d = decoded(records)
-    p = parse_reading_line("value")
-    text = F.when(p["valid"], record_text(p["id"], p["timestamp"], p["temperature"])).otherwise(F.col("value"))
-    return d.select("partition", "offset", text.alias("value"))
+    d = with_parsed_reading(decoded(records), "value")
+    text = F.when(F.col("_p_valid"), record_text("_p_id", "_p_timestamp", "_p_temperature"))
+    return d.select("partition", "offset", text.otherwise(F.col("value")).alias("value"))
 
 
 def parsed_readings(records: DataFrame) -> DataFrame:
     """Valid payloads as ``partition, offset, id, timestamp, temperature``."""
-    d = decoded(records).withColumn("_p", parse_reading_line("value")).where(F.col("_p.valid"))
-    return d.select("partition", "offset", F.col("_p.id").alias("id"),
-                    F.col("_p.timestamp").alias("timestamp"), F.col("_p.temperature").alias("temperature"))
+    d = with_parsed_reading(decoded(records), "value").where(F.col("_p_valid"))
+    return d.select("partition", "offset", F.col("_p_id").alias("id"),
+                    F.col("_p_timestamp").alias("timestamp"), F.col("_p_temperature").alias("temperature"))
 
 
 def alarm_messages(records: DataFrame, threshold: float = DEFAULT_THRESHOLD,
@@ -55,8 +54,9 @@ def alarm_message_text(alarms: DataFrame) -> DataFrame:
 def payload_validation(records: DataFrame) -> DataFrame:
     """Per partition: records, null values, valid readings, invalid payloads, invalid UTF-8."""
     v = F.col("value")
-    valid = parse_reading_line(utf8_text(v))["valid"]
-    return records.groupBy("partition").agg(
+    parsed = with_parsed_reading(records.withColumn("_text", utf8_text(v)), "_text")
+    valid = F.col("_p_valid")
+    return parsed.groupBy("partition").agg(
         F.count("*").alias("records"),
         F.count(F.when(v.isNull(), 1)).alias("null_values"),
         F.count(F.when(v.isNotNull() & valid, 1)).alias("valid"),
