@@ -19,13 +19,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def _lines_of_files(files: DataFrame, root: str) -> DataFrame:
     """Explode whole-file rows into ``source_file, line_no, value``.
 
-    Every line of a landing file ends with ``\\n``; the empty string after the
-    final terminator is not a line. ``source_file`` is the path relative to the
-    landing root.
+    Every line of a landing file ends with ``\n``; the empty string after the
+    final terminator is not a line. ``source_file`` is the file's path relative
+    to the landing root.
     """
-    root_uri = root.rstrip("/")
+    marker = _strip_scheme(root.rstrip("/")) + "/"
     path = F.col("_metadata.file_path")
-    rel = F.regexp_replace(path, r"^.*?" + _escape(_strip_scheme(root_uri)) + "/", "")
+    rel = path.substr(F.instr(path, marker) + F.lit(len(marker)), F.lit(1 << 20))
     parts = F.split(F.col("value"), "\n", -1)
     lines = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
     return (files.select(rel.alias("source_file"), F.posexplode(lines).alias("pos", "value"))
@@ -33,12 +33,13 @@ def _lines_of_files(files: DataFrame, root: str) -> DataFrame:
 
 
 def _strip_scheme(path: str) -> str:
-    return path.split(":", 1)[1] if ":" in path.split("/", 1)[0] else path
-
-
-def _escape(text: str) -> str:
-    import re
-    return re.escape(text)
+    """``file:/a/b`` or ``hdfs://nn/a/b`` to the path part ``/a/b``."""
+    if "://" in path:
+        rest = path.split("://", 1)[1]
+        return "/" + rest.split("/", 1)[1] if "/" in rest else "/"
+    if ":" in path.split("/", 1)[0]:
+        return path.split(":", 1)[1]
+    return path
 
 
 def read_landing_files(spark: SparkSession, root: str) -> DataFrame:

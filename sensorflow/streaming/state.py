@@ -1,0 +1,189 @@
+"""Per-key streaming state for operators that emit one row per arriving row.
+
+Spark's streaming aggregates emit once per key and micro-batch, so the per-row
+forms keep their own state with ``applyInPandasWithState`` in append mode. A
+key's rows of one micro-batch arrive in unordered chunks: they are joined and
+sorted by the arrival column before folding, so the result equals the batch
+operator whenever micro-batches arrive in arrival order.
+
+pandas cannot tell a null double from NaN, so nullable numbers cross into
+Python as a filled value plus a null flag and come back the same way; the
+flags are turned back into nulls and NaN by column expressions in the JVM.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+NEG_INF = float("-inf")
+
+
+def _flagged(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Replace nullable numeric columns by ``col`` (null filled with 0) and ``col_null``."""
+    for c in cols:
+        df = df.withColumn(f"{c}_null", F.col(c).isNull()).withColumn(c, F.coalesce(F.col(c), F.lit(0)))
+    return df
+
+
+def _restore(value: str, null_flag: str, nan_flag: str | None = None):
+    v = F.when(~F.col(null_flag), F.col(value))
+    if nan_flag:
+        v = F.when(F.col(nan_flag), F.lit(float("nan"))).otherwise(v)
+    return v
+
+
+def _concat_sorted(batches: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
+    return pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+
+
+# -- running maximum of a value -------------------------------------------------
+
+def _running_max_fold(key, batches, state):
+    pdf = _concat_sorted(batches, ["seq"])
+    t = pdf["temperature"].to_numpy(dtype="float64")
+    tnull = pdf["temperature_null"].to_numpy(dtype=bool)
+    real_nan = np.isnan(t) & ~tnull
+    has0, max0, nan0 = state.get if state.exists else (False, NEG_INF, False)
+    seen_nan = np.logical_or.accumulate(real_nan) | nan0
+    seen_any = np.logical_or.accumulate(~tnull) | has0
+    vals = np.where(tnull | real_nan, NEG_INF, t)
+    start = max0 if (has0 and not nan0) else NEG_INF
+    m = np.maximum.accumulate(np.concatenate([[start], vals]))[1:]
+    state.update((bool(seen_any[-1]), float(m[-1]), bool(seen_nan[-1])))
+    yield pd.DataFrame({
+        "seq": pdf["seq"].to_numpy(), "id": [key[0]] * len(pdf),
+        "timestamp": pdf["timestamp"].to_numpy(), "timestamp_null": pdf["timestamp_null"].to_numpy(),
+        "max_value": np.where(seen_nan, 0.0, m), "max_nan": seen_nan, "max_null": ~seen_any,
+    })
+
+
+def running_max_temperature(stream: DataFrame) -> DataFrame:
+    """Stream form of the running maximum: ``seq, id, timestamp, max_temperature`` per row."""
+    d = _flagged(stream.select("seq", "id", "timestamp", "temperature"), ["timestamp", "temperature"])
+    out = d.groupBy("id").applyInPandasWithState(
+        _running_max_fold,
+        "seq long, id string, timestamp long, timestamp_null boolean, max_value double, "
+        "max_nan boolean, max_null boolean",
+        "has boolean, max double, is_nan boolean", "append", GroupStateTimeout.NoTimeout)
+    return out.select("seq", "id", _restore("timestamp", "timestamp_null").alias("timestamp"),
+                      _restore("max_value", "max_null", "max_nan").alias("max_temperature"))
+
+
+# -- running best reading -------------------------------------------------------
+
+def _running_best_fold(key, batches, state):
+    pdf = _concat_sorted(batches, ["seq"])
+    if state.exists:
+        has, bt, bnan, bseq, bts, bts_null = state.get
+    else:
+        has, bt, bnan, bseq, bts, bts_null = False, 0.0, False, 0, 0, True
+    n = len(pdf)
+    out_has = np.zeros(n, dtype=bool)
+    out_t = np.zeros(n)
+    out_nan = np.zeros(n, dtype=bool)
+    out_seq = np.zeros(n, dtype="int64")
+    out_ts = np.zeros(n, dtype="int64")
+    out_ts_null = np.ones(n, dtype=bool)
+    seqs = pdf["seq"].to_numpy()
+    temps = pdf["temperature"].to_numpy(dtype="float64")
+    tnull = pdf["temperature_null"].to_numpy(dtype=bool)
+    tss = pdf["timestamp"].to_numpy()
+    tsnull = pdf["timestamp_null"].to_numpy(dtype=bool)
+    for i in range(n):
+        if not tnull[i]:
+            t = temps[i]
+            nan = bool(np.isnan(t))
+            better = (not has) or (not bnan and (nan or t > bt))
+            if better:
+                has, bt, bnan, bseq, bts, bts_null = True, (0.0 if nan else float(t)), nan, int(seqs[i]), \
+                    int(tss[i]), bool(tsnull[i])
+        out_has[i], out_t[i], out_nan[i] = has, bt, bnan
+        out_seq[i], out_ts[i], out_ts_null[i] = bseq, bts, bts_null
+    state.update((has, bt, bnan, bseq, bts, bts_null))
+    yield pd.DataFrame({"seq": seqs, "id": [key[0]] * n, "has": out_has, "best_seq": out_seq,
+                        "best_t": out_t, "best_nan": out_nan, "best_ts": out_ts, "best_ts_null": out_ts_null})
+
+
+def running_max_reading(stream: DataFrame) -> DataFrame:
+    """Stream form of the running arg-max: ``seq, id, best_seq, timestamp, temperature``."""
+    d = _flagged(stream.select("seq", "id", "timestamp", "temperature"), ["timestamp", "temperature"])
+    out = d.groupBy("id").applyInPandasWithState(
+        _running_best_fold,
+        "seq long, id string, has boolean, best_seq long, best_t double, best_nan boolean, "
+        "best_ts long, best_ts_null boolean",
+        "has boolean, t double, is_nan boolean, best_seq long, ts long, ts_null boolean",
+        "append", GroupStateTimeout.NoTimeout)
+    has = F.col("has")
+    temperature = F.when(has, F.when(F.col("best_nan"), F.lit(float("nan"))).otherwise(F.col("best_t")))
+    return out.select("seq", "id", F.when(has, F.col("best_seq")).alias("best_seq"),
+                      F.when(has & ~F.col("best_ts_null"), F.col("best_ts")).alias("timestamp"),
+                      temperature.alias("temperature"))
+
+
+# -- sliding count window -------------------------------------------------------
+
+def _count_window_fold(size: int, slide: int):
+    keep = size - 1
+
+    def fold(key, batches, state):
+        pdf = _concat_sorted(batches, ["seq"])
+        n0, tail, tail_nan = state.get if state.exists else (0, [], [])
+        prev = np.array([float("nan") if isn else v for v, isn in zip(tail, tail_nan)], dtype="float64")
+        cur = pdf["temperature"].to_numpy(dtype="float64")
+        values = np.concatenate([prev, cur])
+        seqs = pdf["seq"].to_numpy()
+        rows = []
+        for i in range(len(cur)):
+            n = n0 + i + 1
+            if n % slide == 0:
+                end = len(prev) + i + 1
+                window = values[max(0, end - size):end]
+                rows.append((seqs[i], n, len(window), float(np.mean(window))))
+        last = values[-keep:] if keep else values[:0]
+        state.update((int(n0 + len(cur)), [0.0 if np.isnan(v) else float(v) for v in last],
+                      [bool(np.isnan(v)) for v in last]))
+        res = pd.DataFrame(rows, columns=["seq", "n", "window_rows", "mean_value"])
+        res["mean_nan"] = np.isnan(res["mean_value"].to_numpy(dtype="float64"))
+        res["mean_value"] = res["mean_value"].fillna(0.0)
+        res.insert(0, "id", [key[0]] * len(res))
+        yield res
+
+    return fold
+
+
+def count_window_mean(stream: DataFrame, size: int = 10, slide: int = 2) -> DataFrame:
+    """Stream form of the sliding count window: ``id, seq, n, window_rows, mean_temperature``.
+
+    State per key is its row count and its last ``size - 1`` values.
+    """
+    d = stream.where(F.col("temperature").isNotNull()).select("id", "seq", "temperature")
+    out = d.groupBy("id").applyInPandasWithState(
+        _count_window_fold(size, slide),
+        "id string, seq long, n long, window_rows int, mean_value double, mean_nan boolean",
+        "n long, tail array<double>, tail_nan array<boolean>", "append", GroupStateTimeout.NoTimeout)
+    mean = F.when(F.col("mean_nan"), F.lit(float("nan"))).otherwise(F.col("mean_value"))
+    return out.select("id", "seq", "n", "window_rows", mean.alias("mean_temperature"))
+
+
+# -- running character count ------------------------------------------------------
+
+def _running_count_fold(key, batches, state):
+    pdf = _concat_sorted(batches, ["line_id", "pos"])
+    (before,) = state.get if state.exists else (0,)
+    counts = np.arange(before + 1, before + len(pdf) + 1, dtype="int64")
+    state.update((int(before + len(pdf)),))
+    yield pd.DataFrame({"line_id": pdf["line_id"].to_numpy(), "pos": pdf["pos"].to_numpy(),
+                        "token": [key[0]] * len(pdf), "running_count": counts})
+
+
+def running_token_count(tokens: DataFrame) -> DataFrame:
+    """Per token occurrence (``line_id, pos, token``): occurrences of the token so far."""
+    return tokens.groupBy("token").applyInPandasWithState(
+        _running_count_fold, "line_id long, pos int, token string, running_count long",
+        "count long", "append", GroupStateTimeout.NoTimeout)
