@@ -99,6 +99,16 @@ def with_parsed_reading(df, value: str = "value", prefix: str = "_p_"):
             .drop(f"{prefix}fields", f"{prefix}ts", f"{prefix}f3", f"{prefix}t"))
 
 
+def fence_flag(df, flag: str, out: str = "_ok"):
+    """Copy boolean column ``flag`` to ``out`` behind a one-element explode.
+
+    Filters on ``out`` cannot be pushed below the explode, so the projections
+    that compute ``flag`` run once per row instead of being inlined, with all
+    their string work, into the filter and again into the projection.
+    """
+    return df.select("*", F.explode(F.array(F.col(flag))).alias(out))
+
+
 def is_high(temperature: Column | str, threshold: float = DEFAULT_THRESHOLD) -> Column:
     """True when the temperature is above the threshold and not NaN.
 

@@ -24,6 +24,8 @@ BUCKET = "_bucket"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 MIN_BUCKETS = 1
 MAX_BUCKETS = 100_000
+QUANTILE_GRID = 1024
+QUANTILE_ACCURACY = 100_000
 
 
 def bucket_count(spark, rows: int | None = None, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
@@ -53,14 +55,19 @@ def add_order_bucket(df: DataFrame, order: str | Column, buckets: int | None = N
     spark = df.sparkSession
     o = F.col(order) if isinstance(order, str) else order
     probe = df.select(_as_double(o).alias("_o"))
-    n = None
-    if buckets is None:
-        n = probe.count()
-    b = bucket_count(spark, n, rows_per_bucket, buckets)
-    if b <= 1:
+    # One pass gives the row count and a fine grid of quantiles; the buckets
+    # take every k-th grid point. Only beyond the grid's resolution does a
+    # second pass compute the exact boundaries.
+    grid = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
+    stats = probe.agg(F.count("*").alias("n"),
+                      F.percentile_approx("_o", grid, QUANTILE_ACCURACY).alias("q")).first()
+    b = bucket_count(spark, stats["n"], rows_per_bucket, buckets)
+    if b <= 1 or not stats["q"]:
         return df.withColumn(BUCKET, F.lit(0).cast("int"))
-    probs = [i / b for i in range(1, b)]
-    cuts = probe.approxQuantile("_o", probs, relative_error)
+    if b <= QUANTILE_GRID:
+        cuts = [stats["q"][round(j * QUANTILE_GRID / b) - 1] for j in range(1, b)]
+    else:
+        cuts = probe.approxQuantile("_o", [i / b for i in range(1, b)], relative_error)
     splits = [-math.inf] + sorted({c for c in cuts if c is not None and math.isfinite(c)}) + [math.inf]
     if len(splits) <= 2:
         return df.withColumn(BUCKET, F.lit(0).cast("int"))

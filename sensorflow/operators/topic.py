@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions.readings import (ALARM_LABEL, DEFAULT_THRESHOLD, NORMAL_LABEL, is_high,
-                                           is_utf8, record_text, utf8_text, with_parsed_reading)
+                                           fence_flag, is_utf8, record_text, utf8_text,
+                                           with_parsed_reading)
 
 
 def decoded(records: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def reformatted(records: DataFrame) -> DataFrame:
 
 def parsed_readings(records: DataFrame) -> DataFrame:
     """Valid payloads as ``partition, offset, id, timestamp, temperature``."""
-    d = with_parsed_reading(decoded(records), "value").where(F.col("_p_valid"))
+    d = fence_flag(with_parsed_reading(decoded(records), "value"), "_p_valid").where(F.col("_ok"))
     return d.select("partition", "offset", F.col("_p_id").alias("id"),
                     F.col("_p_timestamp").alias("timestamp"), F.col("_p_temperature").alias("temperature"))
 
