@@ -74,9 +74,15 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], limit: int = 5)
 
 
 def spark_rows(df, columns: list[str] | None = None) -> list[tuple]:
+    """Rows as tuples; NaN and null stay distinct (NaN becomes the string 'NaN')."""
     cols = columns or df.columns
-    return rows_of(df.select(*cols).toPandas(), cols)
+    return [tuple(_norm(v) for v in r) for r in df.select(*cols).collect()]
 
 
 def duck_rows(con, sql: str, columns: list[str]) -> list[tuple]:
-    return rows_of(con.execute(sql).df(), columns)
+    rel = con.execute(f"SELECT {', '.join(_quote(c) for c in columns)} FROM ({sql})")
+    return [tuple(_norm(v) for v in r) for r in rel.fetchall()]
+
+
+def _quote(c: str) -> str:
+    return '"' + c.replace('"', '""') + '"'
