@@ -13,7 +13,7 @@ LINE_SCHEMA = "value string"
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Batch scan of text files: one row per line, column ``value``."""
-    return spark.read.schema(LINE_SCHEMA).option("lineSep", "\n").text(path)
+    return spark.read.format("text").schema(LINE_SCHEMA).option("lineSep", "\n").load(path)
 
 
 def _lines_of_files(files: DataFrame, root: str) -> DataFrame:
@@ -44,8 +44,8 @@ def _strip_scheme(path: str) -> str:
 
 def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
     """Batch read of every file under a landing folder, one row per line."""
-    files = (spark.read.schema(LINE_SCHEMA).option("wholetext", "true")
-             .option("recursiveFileLookup", "true").text(root))
+    files = (spark.read.format("text").schema(LINE_SCHEMA).option("wholetext", "true")
+             .option("recursiveFileLookup", "true").load(root))
     return _lines_of_files(files, root)
 
 
