@@ -28,3 +28,14 @@ def characters(value: Column | str) -> Column:
 def whitespace_tokens(value: Column | str) -> Column:
     """Maximal runs of non-whitespace characters; blank lines give ``[]``."""
     return F.filter(F.split(_col(value), WHITESPACE_RUN, -1), lambda t: t != "")
+
+
+def tokens(value: Column | str, pattern: str = "") -> Column:
+    """Split a line on a regular expression; the default empty pattern yields characters.
+
+    An empty line gives one empty token either way.
+    """
+    if pattern == "":
+        return characters(value)
+    v = _col(value)
+    return F.when(v == "", F.array(F.lit(""))).otherwise(F.split(v, pattern, -1))
