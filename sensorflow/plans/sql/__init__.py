@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each named job returns.
+"""Expected-result SQL (DuckDB dialect) stating what each named job returns.
 
 Each file is named after the job it describes and reads the tables as views
 under their own names. Tests run the file in DuckDB and compare it with the
