@@ -121,6 +121,13 @@ def upsert_fields(updates: DataFrame, make_client: Callable[[], HashClient], has
 
 
 def merged_hash(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
-    """Hash contents after upserting ``updates`` over ``snapshot`` (both ``field, value``)."""
-    kept = snapshot.select("field", "value").join(updates.select("field"), "field", "left_anti")
-    return kept.unionByName(updates.select("field", "value"))
+    """Hash contents after upserting ``updates`` over ``snapshot`` (both ``field, value``).
+
+    One full outer join on the field: each side is computed once and both are
+    one row per field, so the join is a plain shuffle by field.
+    """
+    old = snapshot.select("field", F.col("value").alias("_old"))
+    new = updates.select("field", F.col("value").alias("_new"), F.lit(True).alias("_updated"))
+    joined = old.join(new, "field", "full_outer")
+    value = F.when(F.col("_updated"), F.col("_new")).otherwise(F.col("_old"))
+    return joined.select("field", value.alias("value"))
