@@ -24,8 +24,9 @@ BUCKET = "_bucket"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 MIN_BUCKETS = 1
 MAX_BUCKETS = 100_000
-QUANTILE_GRID = 1024
-QUANTILE_ACCURACY = 100_000
+SAMPLE_PER_BUCKET = 64
+SAMPLE_SEED = 17
+QUANTILE_ACCURACY = 10_000
 
 
 def bucket_count(spark, rows: int | None = None, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
@@ -43,31 +44,30 @@ def bucket_count(spark, rows: int | None = None, rows_per_bucket: int = DEFAULT_
 
 
 def add_order_bucket(df: DataFrame, order: str | Column, buckets: int | None = None,
-                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                     relative_error: float = 0.001) -> DataFrame:
+                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Add ``_bucket``: a non-decreasing function of ``order`` with about equal rows per value.
 
     ``order`` must be numeric (or a timestamp) and never null. Boundaries are
-    approximate quantiles computed in one distributed pass over that single
-    column; only the boundaries (at most ``MAX_BUCKETS`` numbers) reach the
-    driver. Equal order values always share a bucket.
+    quantiles of a sample of that single column, computed by Spark; only the
+    boundaries (at most ``MAX_BUCKETS`` numbers) reach the driver. Equal order
+    values always share a bucket. The sample has a fixed seed, so a recomputed
+    plan cuts the same buckets.
     """
     spark = df.sparkSession
     o = F.col(order) if isinstance(order, str) else order
     probe = df.select(_as_double(o).alias("_o"))
-    # One pass gives the row count and a fine grid of quantiles; the buckets
-    # take every k-th grid point. Only beyond the grid's resolution does a
-    # second pass compute the exact boundaries.
-    grid = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
-    stats = probe.agg(F.count("*").alias("n"),
-                      F.percentile_approx("_o", grid, QUANTILE_ACCURACY).alias("q")).first()
-    b = bucket_count(spark, stats["n"], rows_per_bucket, buckets)
-    if b <= 1 or not stats["q"]:
+    # Boundaries only need about equal row counts per bucket, so they come
+    # from a Bernoulli sample of about SAMPLE_PER_BUCKET rows per bucket (as
+    # Spark's range partitioner does); the count reads no column data.
+    n = probe.count()
+    b = bucket_count(spark, n, rows_per_bucket, buckets)
+    if b <= 1 or n == 0:
         return df.withColumn(BUCKET, F.lit(0).cast("int"))
-    if b <= QUANTILE_GRID:
-        cuts = [stats["q"][round(j * QUANTILE_GRID / b) - 1] for j in range(1, b)]
-    else:
-        cuts = probe.approxQuantile("_o", [i / b for i in range(1, b)], relative_error)
+    fraction = min(1.0, SAMPLE_PER_BUCKET * b / n)
+    sample = probe.sample(False, fraction, seed=SAMPLE_SEED) if fraction < 1.0 else probe
+    probs = [i / b for i in range(1, b)]
+    row = sample.agg(F.percentile_approx("_o", probs, QUANTILE_ACCURACY).alias("q")).first()
+    cuts = row["q"] or []
     splits = [-math.inf] + sorted({c for c in cuts if c is not None and math.isfinite(c)}) + [math.inf]
     if len(splits) <= 2:
         return df.withColumn(BUCKET, F.lit(0).cast("int"))
