@@ -177,3 +177,28 @@ def test_topic_to_hash_keeps_newest(spark, scratch):
     assert got["s1"] == '{"id":"s1","timestamp":200,"temperature":20.0}'
     assert got["s2"] == '{"id":"s2","timestamp":100,"temperature":"NaN"}'
     assert got["s3"] == '{"id":"s3","timestamp":5,"temperature":"Infinity"}'
+
+
+def test_watermark_drops_late_rows(spark, scratch):
+    """Batches of event seconds [1000], [100, 1001], [200, 1100] in one run; 15 s windows, 3 s watermark.
+
+    The watermark used by a micro-batch is the one computed before it, so the stale
+    row 100 still counts in batch two, 200 is dropped in batch three, and the window
+    of 1100 stays open because no later row moves the watermark past its end.
+    """
+    src, out, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
+    batches = [[1000], [100, 1001], [200, 1100]]
+    seq = 0
+    for i, secs in enumerate(batches):
+        rows = []
+        for s in secs:
+            seq += 1
+            rows.append((seq, "k", s * 1000, 1.0, None))
+        target = os.path.join(src, f"b{i}")
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(target)
+        stamp = time.time() - 1000 + i
+        for f in os.listdir(target):
+            os.utime(os.path.join(target, f), (stamp, stamp))
+    run_to_end(jobs.watermarked_window_count(stream_readings(spark, src, 1), file_sink(out, ckpt)))
+    got = sorted((int(r["window_end"].timestamp()), r["count"]) for r in spark.read.parquet(out).collect())
+    assert got == [(105, 1), (1005, 2)]
