@@ -131,3 +131,36 @@ def merged_hash(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     joined = old.join(new, "field", "full_outer")
     value = F.when(F.col("_updated"), F.col("_new")).otherwise(F.col("_old"))
     return joined.select("field", value.alias("value"))
+
+
+class HashRowWriter:
+    """Row-at-a-time sink for ``writeStream.foreach``: open a client per task, buffer
+    ``field, value`` rows, write them in chunks, close the client.
+
+    ``upsert_fields`` from ``foreachBatch`` is preferred (one value per field per
+    batch); this form suits streams whose rows are already one per field.
+    """
+
+    def __init__(self, make_client: Callable[[], HashClient], hash_name: str):
+        self.make_client = make_client
+        self.hash_name = hash_name
+
+    def open(self, partition_id: int, epoch_id: int) -> bool:
+        self.client = self.make_client()
+        if hasattr(self.client, "generation"):
+            self.client.generation = epoch_id + 1
+        self.chunk: dict[str, str] = {}
+        return True
+
+    def process(self, row) -> None:
+        self.chunk[row["field"]] = row["value"]
+        if len(self.chunk) >= WRITE_CHUNK:
+            self.client.hset(self.hash_name, self.chunk)
+            self.chunk = {}
+
+    def close(self, error) -> None:
+        try:
+            if error is None and self.chunk:
+                self.client.hset(self.hash_name, self.chunk)
+        finally:
+            self.client.close()

@@ -202,3 +202,17 @@ def test_watermark_drops_late_rows(spark, scratch):
     run_to_end(jobs.watermarked_window_count(stream_readings(spark, src, 1), file_sink(out, ckpt)))
     got = sorted((int(r["window_end"].timestamp()), r["count"]) for r in spark.read.parquet(out).collect())
     assert got == [(105, 1), (1005, 2)]
+
+
+def test_row_writer_sink(spark, scratch):
+    from sensorflow.sinks.keyvalue import HashRowWriter
+    rows = [(i, "s" + str(i % 3), 1_000 * i, float(i), None) for i in range(9)]
+    src, ckpt, store = (os.path.join(scratch, x) for x in ("in", "ck", "store"))
+    land(spark, rows, SCHEMA, src, "seq", 3)
+    fields = stream_readings(spark, src, 1).select(F.col("seq").cast("string").alias("field"),
+                                                   F.col("id").alias("value"))
+    q = fields.writeStream.foreach(HashRowWriter(lambda: FolderHashClient(store), "h")) \
+        .option("checkpointLocation", ckpt).trigger(availableNow=True).start()
+    run_to_end(q)
+    got = {r["field"]: r["value"] for r in read_folder_hash(spark, store, "h").collect()}
+    assert got == {str(i): "s" + str(i % 3) for i in range(9)}
