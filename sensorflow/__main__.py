@@ -33,6 +33,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--tables", help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", help="output folder (Parquet)")
     parser.add_argument("--format", default="parquet")
+    parser.add_argument("--mode", default="errorifexists",
+                        help="save mode; an existing output is kept unless you choose otherwise")
     parser.add_argument("--master", default=None)
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
@@ -43,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available or not args.tables or not args.out:
         parser.error("give a known job, --tables and --out")
     spark = build_session(f"sensorflow-{args.job}", master=args.master)
-    available[args.job](spark, args.tables).write.mode("overwrite").format(args.format).save(args.out)
+    available[args.job](spark, args.tables).write.mode(args.mode).format(args.format).save(args.out)
     return 0
 
 

@@ -1,7 +1,8 @@
 """End-to-end batch jobs: read inputs, run operators, write outputs.
 
-Input and output locations are arguments. Writes go through Spark's file
-committer, so a failed job leaves no partial output behind.
+Input and output locations are arguments; an existing output is never
+replaced (the write fails instead). Writes go through Spark's file committer,
+so a failed job leaves no partial output behind.
 """
 
 from __future__ import annotations
@@ -21,14 +22,14 @@ from sensorflow.sources.text import read_landing_files, read_lines
 def character_count_files(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Count characters of every line of the text files under ``input_path``; write ``token, count``."""
     counts = characters.character_count(read_lines(spark, input_path))
-    counts.write.mode("overwrite").parquet(output_path)
+    counts.write.parquet(output_path)
 
 
 def strict_ingest_files(spark: SparkSession, landing: str, output_path: str) -> None:
     """Parse every landing line strictly and write typed readings; any malformed line fails the job
     and nothing is written."""
     parsed = ingest.strict_readings(read_landing_files(spark, landing), line_id=["source_file", "line_no"])
-    parsed.write.mode("overwrite").parquet(output_path)
+    parsed.write.parquet(output_path)
 
 
 def quarantine_ingest(spark: SparkSession, base_dir: str, valid_path: str, quarantine_path: str
@@ -36,8 +37,8 @@ def quarantine_ingest(spark: SparkSession, base_dir: str, valid_path: str, quara
     """Write typed readings of valid lines and the invalid lines (with ``line_id, source_file``)
     to separate tables; return the counts of both."""
     valid, invalid = ingest.quarantine_split(reading_lines(spark, base_dir))
-    valid.write.mode("overwrite").parquet(valid_path)
-    invalid.write.mode("overwrite").parquet(quarantine_path)
+    valid.write.parquet(valid_path)
+    invalid.write.parquet(quarantine_path)
     return {"valid": spark.read.parquet(valid_path).count(),
             "invalid": spark.read.parquet(quarantine_path).count()}
 
@@ -48,7 +49,7 @@ def threshold_split_outputs(spark: SparkSession, base_dir: str, output_path: str
     (side output) in one pass; return both folders."""
     routed = routing.with_route(readings(spark, base_dir).select("seq", "id", "timestamp", "temperature"),
                                 threshold)
-    routed.write.mode("overwrite").partitionBy("route").parquet(output_path)
+    routed.write.partitionBy("route").parquet(output_path)
     return f"{output_path}/route=high", f"{output_path}/route=low"
 
 

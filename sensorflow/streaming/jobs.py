@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorflow.functions.readings import DEFAULT_THRESHOLD, route, with_parsed_reading
+from sensorflow.functions.readings import DEFAULT_THRESHOLD, fence_flag, route, with_parsed_reading
 from sensorflow.functions.text import characters
 from sensorflow.operators import topic
 from sensorflow.sinks.files import labelled
 from sensorflow.sinks.keyvalue import DEFAULT_TTL_SECONDS, HashClient, upsert_fields
 from sensorflow.sources.text import stream_landing_files
 from sensorflow.streaming import state
-from sensorflow.streaming.sinks import AVAILABLE_NOW, Sink
+from sensorflow.streaming.sinks import AVAILABLE_NOW, Sink, file_sink
 
 
 def labelled_lines(spark: SparkSession, landing: str, sink: Sink, label: str = "file",
@@ -31,29 +31,22 @@ def labelled_lines(spark: SparkSession, landing: str, sink: Sink, label: str = "
 
 def ingest_with_quarantine(spark: SparkSession, landing: str, valid_path: str, quarantine_path: str,
                            checkpoint: str, max_files_per_trigger: int | None = None,
-                           trigger: dict | None = None) -> StreamingQuery:
+                           trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Parse landing lines; valid readings and invalid lines go to separate folders.
 
-    Each micro-batch is written to ``batch=<id>`` sub-folders in overwrite mode,
-    so a batch replayed after a failure replaces its own partial output:
-    exactly-once results across restarts.
+    Two file-sink queries over the same landing folder, each with its own
+    checkpoint under ``checkpoint``: each output is committed exactly once per
+    micro-batch, so a restart neither loses nor repeats rows. Returns both queries.
     """
-    lines = stream_landing_files(spark, landing, max_files_per_trigger)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = with_parsed_reading(batch, "value").persist()
-        try:
-            (parsed.where("_p_valid")
-             .select("source_file", "line_no", F.col("_p_id").alias("id"),
-                     F.col("_p_timestamp").alias("timestamp"), F.col("_p_temperature").alias("temperature"))
-             .write.mode("overwrite").parquet(f"{valid_path}/batch={batch_id}"))
-            (parsed.where(~F.col("_p_valid")).select("source_file", "line_no", "value")
-             .write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}"))
-        finally:
-            parsed.unpersist()
-
-    return (lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-            .trigger(**(trigger or AVAILABLE_NOW)).start())
+    parsed = fence_flag(with_parsed_reading(stream_landing_files(spark, landing, max_files_per_trigger),
+                                            "value"), "_p_valid")
+    valid = parsed.where(F.col("_ok")).select(
+        "source_file", "line_no", F.col("_p_id").alias("id"), F.col("_p_timestamp").alias("timestamp"),
+        F.col("_p_temperature").alias("temperature"))
+    invalid = parsed.where(~F.col("_ok")).select("source_file", "line_no", "value")
+    q_valid = file_sink(valid_path, f"{checkpoint}/valid", trigger=trigger)(valid)
+    q_invalid = file_sink(quarantine_path, f"{checkpoint}/quarantine", trigger=trigger)(invalid)
+    return q_valid, q_invalid
 
 
 def threshold_routes(readings: DataFrame, path: str, checkpoint: str,

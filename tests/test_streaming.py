@@ -136,7 +136,8 @@ def test_landing_jobs_exactly_once(spark, scratch):
     for wave in (["dt=1/a.txt", "dt=1/b.txt"], ["dt=2/c.txt"]):
         for name in wave:
             _write_landing(landing, name, files[name])
-        run_to_end(jobs.ingest_with_quarantine(spark, landing, valid, quarantine, ck, max_files_per_trigger=1))
+        for q in jobs.ingest_with_quarantine(spark, landing, valid, quarantine, ck, max_files_per_trigger=1):
+            run_to_end(q)
         run_to_end(jobs.labelled_lines(spark, landing, file_sink(printed, ck2), max_files_per_trigger=1))
     all_lines = [(name, i + 1, v) for name, vs in files.items() for i, v in enumerate(vs)]
     lines = spark.createDataFrame([(k, *r) for k, r in enumerate(all_lines)],
