@@ -78,34 +78,50 @@ def running_max_temperature(stream: DataFrame) -> DataFrame:
 # -- running best reading -------------------------------------------------------
 
 def _running_best_fold(key, batches, state):
+    """Running best reading, vectorized.
+
+    A row becomes the new best when it has a value and either nothing is best
+    yet or it ranks strictly higher (NaN above every number; ties keep the
+    earlier row). Once a NaN is best nothing replaces it.
+    """
     pdf = _concat_sorted(batches, ["seq"])
     if state.exists:
         has, bt, bnan, bseq, bts, bts_null = state.get
     else:
         has, bt, bnan, bseq, bts, bts_null = False, 0.0, False, 0, 0, True
     n = len(pdf)
-    out_has = np.zeros(n, dtype=bool)
-    out_t = np.zeros(n)
-    out_nan = np.zeros(n, dtype=bool)
-    out_seq = np.zeros(n, dtype="int64")
-    out_ts = np.zeros(n, dtype="int64")
-    out_ts_null = np.ones(n, dtype=bool)
     seqs = pdf["seq"].to_numpy()
     temps = pdf["temperature"].to_numpy(dtype="float64")
-    tnull = pdf["temperature_null"].to_numpy(dtype=bool)
+    cand = ~pdf["temperature_null"].to_numpy(dtype=bool)
     tss = pdf["timestamp"].to_numpy()
     tsnull = pdf["timestamp_null"].to_numpy(dtype=bool)
-    for i in range(n):
-        if not tnull[i]:
-            t = temps[i]
-            nan = bool(np.isnan(t))
-            better = (not has) or (not bnan and (nan or t > bt))
-            if better:
-                has, bt, bnan, bseq, bts, bts_null = True, (0.0 if nan else float(t)), nan, int(seqs[i]), \
-                    int(tss[i]), bool(tsnull[i])
-        out_has[i], out_t[i], out_nan[i] = has, bt, bnan
-        out_seq[i], out_ts[i], out_ts_null[i] = bseq, bts, bts_null
-    state.update((has, bt, bnan, bseq, bts, bts_null))
+    is_nan = cand & np.isnan(temps)
+    finite = np.where(cand & ~is_nan, temps, NEG_INF)
+    # Running maximum before each row (state included), over non-NaN values.
+    start_max = bt if (has and not bnan) else NEG_INF
+    run_max = np.maximum.accumulate(np.concatenate([[start_max], finite]))
+    had_before = np.concatenate([[has], has | np.logical_or.accumulate(cand)])[:-1]
+    record = cand & ~is_nan & (~had_before | (finite > run_max[:-1]))
+    # The first NaN becomes best (unless a NaN already is) and stays best.
+    nan_pos = np.flatnonzero(is_nan)
+    first_nan = n if bnan or len(nan_pos) == 0 else int(nan_pos[0])
+    if not bnan and first_nan < n:
+        record[first_nan] = True
+    record[first_nan + 1:] = False
+    if bnan:
+        record[:] = False
+    last = np.maximum.accumulate(np.where(record, np.arange(n), -1))
+    from_state = last < 0
+    idx = np.where(from_state, 0, last)
+    out_has = np.where(from_state, has, True)
+    out_nan = np.where(from_state, bnan, is_nan[idx])
+    out_t = np.where(from_state, bt, np.where(is_nan[idx], 0.0, temps[idx]))
+    out_seq = np.where(from_state, bseq, seqs[idx]).astype("int64")
+    out_ts = np.where(from_state, bts, tss[idx]).astype("int64")
+    out_ts_null = np.where(from_state, bts_null, tsnull[idx])
+    if n:
+        state.update((bool(out_has[-1]), float(out_t[-1]), bool(out_nan[-1]), int(out_seq[-1]),
+                      int(out_ts[-1]), bool(out_ts_null[-1])))
     yield pd.DataFrame({"seq": seqs, "id": [key[0]] * n, "has": out_has, "best_seq": out_seq,
                         "best_t": out_t, "best_nan": out_nan, "best_ts": out_ts, "best_ts_null": out_ts_null})
 

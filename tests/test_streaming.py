@@ -217,3 +217,14 @@ def test_row_writer_sink(spark, scratch):
     run_to_end(q)
     got = {r["field"]: r["value"] for r in read_folder_hash(spark, store, "h").collect()}
     assert got == {str(i): "s" + str(i % 3) for i in range(9)}
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_running_best_fold_matches_batch_on_ties_and_nan(spark, scratch, seed):
+    rows = made_up_readings(150, seed)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    run_in_two_waves(spark, rows, SCHEMA, "seq", scratch,
+                     lambda src: jobs.running_max_reading(stream_readings(spark, src, 1), file_sink(out, ckpt)),
+                     chunks=6)
+    expected = running.running_max_reading(spark.createDataFrame(rows, SCHEMA), buckets=2)
+    assert_same_rows(spark_rows(spark.read.parquet(out), expected.columns), spark_rows(expected))
