@@ -152,23 +152,27 @@ def _count_window_fold(size: int, slide: int):
         n0, tail, tail_nan = state.get if state.exists else (0, [], [])
         prev = np.array([float("nan") if isn else v for v, isn in zip(tail, tail_nan)], dtype="float64")
         cur = pdf["temperature"].to_numpy(dtype="float64")
-        values = np.concatenate([prev, cur])
         seqs = pdf["seq"].to_numpy()
-        rows = []
-        for i in range(len(cur)):
-            n = n0 + i + 1
-            if n % slide == 0:
-                end = len(prev) + i + 1
-                window = values[max(0, end - size):end]
-                rows.append((seqs[i], n, len(window), float(np.mean(window))))
+        values = np.concatenate([prev, cur])
+        # Left-pad so every window has ``size`` slots; padding is masked out.
+        padded = np.concatenate([np.zeros(keep), values])
+        mask = np.concatenate([np.zeros(keep), np.ones(len(values))])
+        ns = n0 + np.arange(1, len(cur) + 1)
+        fire = np.flatnonzero(ns % slide == 0)
+        ends = len(prev) + fire + keep          # index of the firing row in ``padded``
+        if len(fire):
+            win = np.lib.stride_tricks.sliding_window_view(padded, size)[ends - keep]
+            cnt = np.lib.stride_tricks.sliding_window_view(mask, size)[ends - keep].sum(axis=1)
+            means = win.sum(axis=1) / cnt
+        else:
+            cnt = means = np.zeros(0)
         last = values[-keep:] if keep else values[:0]
         state.update((int(n0 + len(cur)), [0.0 if np.isnan(v) else float(v) for v in last],
                       [bool(np.isnan(v)) for v in last]))
-        res = pd.DataFrame(rows, columns=["seq", "n", "window_rows", "mean_value"])
-        res["mean_nan"] = np.isnan(res["mean_value"].to_numpy(dtype="float64"))
-        res["mean_value"] = res["mean_value"].fillna(0.0)
-        res.insert(0, "id", [key[0]] * len(res))
-        yield res
+        yield pd.DataFrame({
+            "id": [key[0]] * len(fire), "seq": seqs[fire], "n": ns[fire].astype("int64"),
+            "window_rows": cnt.astype("int32"), "mean_value": np.nan_to_num(means, nan=0.0),
+            "mean_nan": np.isnan(means)})
 
     return fold
 
