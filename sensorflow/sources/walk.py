@@ -25,6 +25,7 @@ HORIZON_BITS = 40
 START_MEAN = 60.0
 START_SD = 20.0
 WALK_SCHEMA = "id string, tick long, timestamp long, temperature double"
+MAX_ROWS_PER_PARTITION = 1_000_000
 
 _M1 = np.uint64(0x9E3779B97F4A7C15)
 _M2 = np.uint64(0xBF58476D1CE4E5B9)
@@ -124,12 +125,15 @@ class _WalkStreamReader(DataSourceStreamReader):
         return {"tick": int(tick)}
 
     def partitions(self, start: dict, end: dict):
+        """Sensor ranges times tick ranges, so no partition exceeds ``MAX_ROWS_PER_PARTITION``
+        rows even when a micro-batch spans many ticks (after a pause, say)."""
         a, b = int(start["tick"]), int(end["tick"])
         if b <= a:
             return []
         step = -(-self.sensors // self.partitions_n)
-        return [_WalkPartition(lo, min(self.sensors, lo + step), a, b)
-                for lo in range(0, self.sensors, step)]
+        tick_step = max(1, MAX_ROWS_PER_PARTITION // step)
+        return [_WalkPartition(lo, min(self.sensors, lo + step), t, min(b, t + tick_step))
+                for lo in range(0, self.sensors, step) for t in range(a, b, tick_step)]
 
     def read(self, partition: _WalkPartition):
         sensors = np.arange(partition.first_sensor, partition.last_sensor) + self.sensor_offset
