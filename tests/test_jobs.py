@@ -65,3 +65,22 @@ def test_keyvalue_jobs(spark, sf0001, scratch):
         jobs.strict_lines_upsert_into(spark, os.path.join(scratch, "landing_bad"),
                                       lambda: FolderHashClient(root), "h3")
     assert not os.path.exists(os.path.join(root, "h3"))
+
+
+def test_numbered_lines_across_many_splits(spark, scratch):
+    from sensorflow.sources.text import read_landing_files
+    lines_a = [f"s{i % 7},{i},{i / 10}" if i % 5 else "" for i in range(400)] + ["tail\r"]
+    lines_b = ["x" * (i % 13) for i in range(120)]
+    _write(scratch, "land/dt=1/a.txt", lines_a)
+    _write(scratch, "land/dt=2/b.txt", lines_b)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        got = read_landing_files(spark, os.path.join(scratch, "land"))
+        assert got.rdd.getNumPartitions() > 4
+        rows = {(r["source_file"], r["line_no"]): r["value"] for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = {("dt=1/a.txt", i + 1): v for i, v in enumerate(lines_a)}
+    want.update({("dt=2/b.txt", i + 1): v for i, v in enumerate(lines_b)})
+    assert rows == want
