@@ -47,9 +47,9 @@ def alarm_messages(records: DataFrame, threshold: float = DEFAULT_THRESHOLD,
                     F.when(high, F.lit(alarm_label)).otherwise(F.lit(normal_label)).alias("status"))
 
 
-def alarm_message_text(alarms: DataFrame) -> DataFrame:
+def alarm_text():
     """Outgoing message text of an alarm record: ``id,status[,temperature]``."""
-    return alarms.select(F.concat_ws(",", "id", "status", F.col("temperature").cast("string")).alias("value"))
+    return F.concat_ws(",", "id", "status", F.col("temperature").cast("string"))
 
 
 def payload_validation(records: DataFrame) -> DataFrame:

@@ -138,9 +138,7 @@ def topic_relay(frame: DataFrame, sink: Sink) -> StreamingQuery:
 
 def topic_alarms(frame: DataFrame, sink: Sink) -> StreamingQuery:
     """Alarm or normal record per valid reading, with its message text in ``value``."""
-    alarms = topic.alarm_messages(frame)
-    text = F.concat_ws(",", "id", "status", F.col("temperature").cast("string"))
-    return sink(alarms.withColumn("value", text))
+    return sink(topic.alarm_messages(frame).withColumn("value", topic.alarm_text()))
 
 
 def topic_to_hash(frame: DataFrame, make_client: Callable[[], HashClient], hash_name: str,

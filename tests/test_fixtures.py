@@ -187,3 +187,15 @@ def test_parse_cases(spark):
     with pytest.raises(Exception, match="malformed reading line"):
         strict_readings(lines).count()
     assert strict_readings(lines.where(F.col("line_id").isin(0, 1))).count() == 2
+
+
+def test_parse_struct_agrees_with_staged_parse(spark):
+    from sensorflow.functions.readings import parse_reading_line
+    lines = spark.createDataFrame([(i, v) for i, (v, _, _) in enumerate(PARSE_CASES)], "line_id long, value string")
+    as_struct = lines.select("line_id", parse_reading_line("value").alias("p")).select(
+        "line_id", "p.valid", "p.id", "p.timestamp", "p.temperature")
+    staged = quarantine_split(lines)[0]
+    valid_ids = {r["line_id"] for r in staged.collect()}
+    got = {r["line_id"]: r for r in as_struct.collect()}
+    assert {i for i, r in got.items() if r["valid"]} == valid_ids
+    assert all(r["id"] is None for r in got.values() if not r["valid"])

@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from sensorflow.operators import redistribute
 from sensorflow.operators.tasks import TaskFunction, map_with_lifecycle
 from sensorflow.plans import readings as R
 from sensorflow.plans import redistribution as RD
