@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from sensorflow.functions.readings import DEFAULT_THRESHOLD, is_high
 from sensorflow.operators.running import _best_reading
 
-HOUR = "hour"
+HOUR_US = 3_600_000_000
+
+
+def utc_hour(ts):
+    """Start of the UTC clock hour of a timestamp, whatever the session time zone."""
+    us = F.unix_micros(ts)
+    return F.timestamp_micros(us - F.pmod(us, F.lit(HOUR_US)))
 
 
 def reading_count(df: DataFrame, key: str = "id") -> DataFrame:
@@ -27,7 +33,7 @@ def mean_value(df: DataFrame, key: str = "id", value: str = "temperature") -> Da
 def high_share(df: DataFrame, key: str = "id", time: str = "received_at",
                value: str = "temperature", threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Per key and clock hour of ``time``: rows, rows above the threshold, and their share."""
-    hour = F.date_trunc(HOUR, F.col(time)).alias("hour_start")
+    hour = utc_hour(F.col(time)).alias("hour_start")
     res = df.groupBy(key, hour).agg(
         F.count("*").alias("readings"),
         F.sum(is_high(value, threshold).cast("long")).alias("high"))
@@ -43,7 +49,7 @@ def hourly_peak(df: DataFrame, key: str = "id", order: str = "seq",
                 timestamp: str = "timestamp", value: str = "temperature") -> DataFrame:
     """Per key and event-time hour: the reading with the highest value, earliest arrival on ties."""
     d = df.where(F.col(timestamp).isNotNull() & F.col(value).isNotNull())
-    hour = F.date_trunc(HOUR, event_time(timestamp)).alias("hour_start")
+    hour = utc_hour(event_time(timestamp)).alias("hour_start")
     best = F.max(_best_reading(F.col(order), F.col(timestamp), F.col(value)))
     res = d.groupBy(key, hour).agg(best.alias("_b"))
     return res.select(key, "hour_start", F.col("_b.best_seq").alias("best_seq"),
@@ -54,7 +60,7 @@ def late_arrivals(df: DataFrame, key: str = "id", time: str = "received_at",
                   timestamp: str = "timestamp", bound_ms: int = 3000) -> DataFrame:
     """Per key and arrival hour: rows, rows delayed beyond ``bound_ms``, and the largest delay."""
     delay = F.unix_millis(F.col(time)) - F.col(timestamp)
-    hour = F.date_trunc(HOUR, F.col(time)).alias("hour_start")
+    hour = utc_hour(F.col(time)).alias("hour_start")
     return df.groupBy(key, hour).agg(
         F.count("*").alias("readings"),
         F.count(F.when(delay > bound_ms, 1)).alias("late"),
@@ -75,5 +81,5 @@ def repeated_readings(df: DataFrame, key: str = "id", order: str = "seq",
 def distinct_keys_per_hour(df: DataFrame, key: str = "id", time: str = "received_at",
                            rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-null keys per arrival hour (HyperLogLog++, relative sd ``rsd``)."""
-    hour = F.date_trunc(HOUR, F.col(time)).alias("hour_start")
+    hour = utc_hour(F.col(time)).alias("hour_start")
     return df.groupBy(hour).agg(F.approx_count_distinct(key, rsd).cast("double").alias("approx_sensors"))
