@@ -44,19 +44,19 @@ def count_window_mean(df: DataFrame, size: int = 10, slide: int = 2, key: str =
 
     summary = d.groupBy(*KEY_COLS, BUCKET).agg(F.count("*").alias("_bn"))
     earlier = Window.partitionBy(*KEY_COLS).orderBy(BUCKET).rowsBetween(UNBOUNDED, -1)
-    carry = summary.select(*KEY_COLS, BUCKET,
-                           F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_before"),
-                           F.lit(0).alias(_POS))
+    # The carry row holds (rows in earlier buckets, rows in this bucket) as one
+    # struct, so both branches below read the same columns and share one shuffle.
+    carry = summary.select(*KEY_COLS, BUCKET, F.struct(
+        F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("before"), F.col("_bn").alias("rows")
+    ).alias("_carry"), F.lit(0).alias(_POS))
     data = d.withColumn(_POS, F.lit(1))
-    # Both branches below read exactly these columns, so the shuffle of the
-    # union is computed once and reused by the second branch.
     u = data.unionByName(carry, allowMissingColumns=True)
 
-    part = Window.partitionBy(*KEY_COLS, BUCKET)
-    run = part.orderBy(_POS, order)
-    u = (u.withColumn("_before", F.max("_before").over(part))
+    # Every window below uses this one ordering: the carry row comes first.
+    run = Window.partitionBy(*KEY_COLS, BUCKET).orderBy(_POS, order)
+    u = (u.withColumn("_c", F.first("_carry", ignorenulls=True).over(run.rowsBetween(UNBOUNDED, 0)))
          .withColumn("_lrn", F.sum(_POS).over(run.rowsBetween(UNBOUNDED, 0)))
-         .withColumn("n", (F.col("_before") + F.col("_lrn")).cast("long")))
+         .withColumn("n", (F.col("_c.before") + F.col("_lrn")).cast("long")))
 
     fires = (F.col("n") % slide) == 0
     if full_only:
@@ -66,10 +66,9 @@ def count_window_mean(df: DataFrame, size: int = 10, slide: int = 2, key: str =
              .where((F.col(_POS) == 1) & (F.col("_lrn") >= size) & fires)
              .select(key, order, "n", "mean_temperature"))
 
-    from_end = F.row_number().over(part.orderBy(F.col(_POS).desc(), F.col(order).desc()))
     head = F.col("_lrn") < size
-    edge = (u.withColumn("_from_end", from_end)
-            .where((F.col(_POS) == 1) & (head | (F.col("_from_end") < size)))
+    tail = F.col("_lrn") > F.col("_c.rows") - (size - 1)
+    edge = (u.where((F.col(_POS) == 1) & (head | tail))
             .select(*KEY_COLS, key, order, value, "n", head.alias("_head")))
     frame = Window.partitionBy(*KEY_COLS).orderBy("n").rangeBetween(-(size - 1), 0)
     edge_fires = (edge.withColumn("mean_temperature", F.avg(value).over(frame))
