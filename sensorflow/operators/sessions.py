@@ -38,17 +38,19 @@ def gap_sessions(df: DataFrame, key: str = "id", time: str = "received_at", gap_
     d = df.select(key, order, value, t_us.alias("_t"))
     d = add_order_bucket(with_key(d, key), "_t", buckets)
 
-    part = Window.partitionBy(*KEY_COLS, BUCKET)
-    prev = F.lag("_t").over(part.orderBy("_t", order))
+    ordered = Window.partitionBy(*KEY_COLS, BUCKET).orderBy("_t", order)
+    prev = F.lag("_t").over(ordered)
     new = F.when(prev.isNull() | (F.col("_t") - prev > gap_us), 1).otherwise(0)
-    d = d.withColumn("_lsid", F.sum(new).over(part.orderBy("_t", order).rowsBetween(UNBOUNDED, 0)))
+    d = d.withColumn("_lsid", F.sum(new).over(ordered.rowsBetween(UNBOUNDED, 0)))
+    # Number of local sessions in the bucket, on the same ordering (no new sort).
+    d = d.withColumn("_nsess", F.max("_lsid").over(ordered.rowsBetween(UNBOUNDED, Window.unboundedFollowing)))
 
     v = F.col(value)
     local = d.groupBy(*KEY_COLS, key, BUCKET, "_lsid").agg(
         F.min("_t").alias("_start"), F.max("_t").alias("_last"),
         F.count("*").alias("count"), F.min(order).alias("first_seq"), F.max(order).alias("last_seq"),
-        F.max(v).alias("max_temperature"), F.sum(v).alias("_sum"), F.count(v).alias("_n"))
-    local = local.withColumn("_nsess", F.max("_lsid").over(Window.partitionBy(*KEY_COLS, BUCKET)))
+        F.max(v).alias("max_temperature"), F.sum(v).alias("_sum"), F.count(v).alias("_n"),
+        F.max("_nsess").alias("_nsess"))
 
     is_edge = (F.col("_lsid") == 1) | (F.col("_lsid") == F.col("_nsess"))
     interior = local.where(~is_edge).withColumn("_gstart", F.col("_start"))
