@@ -43,14 +43,6 @@ def _norm(v):
     return v
 
 
-def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    df = df[columns].astype(object).where(pd.notnull(df[columns]), None)
-    out = []
-    for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(_norm(x) if not (isinstance(x, float) and math.isnan(x)) else "NaN" for x in rec))
-    return out
-
-
 def _key(row: tuple):
     return tuple((0, "") if x is None else (1, str(type(x)), x if not isinstance(x, float) else round(x, 6))
                  for x in row)
