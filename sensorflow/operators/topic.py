@@ -53,16 +53,21 @@ def alarm_text():
 
 
 def payload_validation(records: DataFrame) -> DataFrame:
-    """Per partition: records, null values, valid readings, invalid payloads, invalid UTF-8."""
+    """Per partition: records, null values, valid readings, invalid payloads, invalid UTF-8.
+
+    A payload that is not valid UTF-8 is invalid, whatever its replaced text
+    would parse as; ``records = null_values + valid + invalid``.
+    """
     v = F.col("value")
     parsed = with_parsed_reading(records.withColumn("_text", utf8_text(v)), "_text")
-    valid = F.col("_p_valid")
+    utf8 = F.coalesce(is_utf8(v), F.lit(False))
+    valid = utf8 & F.col("_p_valid")
     return parsed.groupBy("partition").agg(
         F.count("*").alias("records"),
         F.count(F.when(v.isNull(), 1)).alias("null_values"),
         F.count(F.when(v.isNotNull() & valid, 1)).alias("valid"),
         F.count(F.when(v.isNotNull() & ~valid, 1)).alias("invalid"),
-        F.count(F.when(v.isNotNull() & ~is_utf8(v), 1)).alias("bad_utf8"))
+        F.count(F.when(v.isNotNull() & ~utf8, 1)).alias("bad_utf8"))
 
 
 def newest_valid_per_id(records: DataFrame) -> DataFrame:

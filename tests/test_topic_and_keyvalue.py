@@ -75,7 +75,7 @@ def test_payload_validation(spark, base):
     for part, g in src.groupby("partition"):
         vals = list(g["value"])
         nulls = sum(v is None for v in vals)
-        valid = sum(v is not None and parse(_decode(v)) is not None for v in vals)
+        valid = sum(v is not None and _is_utf8(v) and parse(_decode(v)) is not None for v in vals)
         bad = sum(v is not None and not _is_utf8(v) for v in vals)
         row = got[part]
         assert (row["records"], row["null_values"], row["valid"], row["invalid"], row["bad_utf8"]) == (
