@@ -24,6 +24,7 @@ BUCKET = "_bucket"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 MIN_BUCKETS = 1
 MAX_BUCKETS = 100_000
+MIN_ROWS_PER_BUCKET = 10_000
 SAMPLE_PER_BUCKET = 64
 SAMPLE_SEED = 17
 QUANTILE_ACCURACY = 10_000
@@ -34,13 +35,14 @@ def bucket_count(spark, rows: int | None = None, rows_per_bucket: int = DEFAULT_
     """Number of order buckets: explicit, else sized from the row count.
 
     At least the shuffle parallelism is used so every task has work when keys
-    are few.
+    are few, but no bucket is planned below ``MIN_ROWS_PER_BUCKET`` rows.
     """
     if buckets:
         return max(MIN_BUCKETS, min(MAX_BUCKETS, int(buckets)))
     parallelism = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     by_rows = math.ceil((rows or 0) / max(1, rows_per_bucket))
-    return max(MIN_BUCKETS, min(MAX_BUCKETS, max(by_rows, parallelism)))
+    wanted = min(max(by_rows, parallelism), (rows or 0) // MIN_ROWS_PER_BUCKET)
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, wanted))
 
 
 def add_order_bucket(df: DataFrame, order: str | Column, buckets: int | None = None,
