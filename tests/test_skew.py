@@ -37,3 +37,13 @@ def test_results_do_not_depend_on_bucket_count(spark):
         one = spark_rows(op(1))
         assert_same_rows(spark_rows(op(16)), one)
         assert_same_rows(spark_rows(op(64)), one)
+
+
+def test_bucket_count_rule(spark):
+    from sensorflow.operators.scan import MAX_BUCKETS, bucket_count
+    parallelism = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert bucket_count(spark, 500) == 1
+    assert bucket_count(spark, 30_000) == min(parallelism, 3)
+    assert bucket_count(spark, 10 ** 9) == max(parallelism, 500)
+    assert bucket_count(spark, 10 ** 15) == MAX_BUCKETS
+    assert bucket_count(spark, 10, buckets=7) == 7
