@@ -73,10 +73,12 @@ def running_max_temperature(spark: SparkSession, base_dir: str, buckets: int | N
 
 
 def max_reading_per_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor, its highest-temperature reading (NaN highest, nulls skipped), earliest arrival winning ties."""
     return running.max_reading_per_key(_readings(spark, base_dir, *READING_COLUMNS))
 
 
 def max_temperature_per_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor, the timestamp of its last-arrived reading and its highest temperature."""
     return running.max_value_per_key(_readings(spark, base_dir, *READING_COLUMNS))
 
 
@@ -86,10 +88,12 @@ def latest_reading_per_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reading_count_per_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor, how many readings arrived, replays and incomplete rows included."""
     return aggregates.reading_count(_readings(spark, base_dir, "id"))
 
 
 def mean_temperature_per_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor, the number of non-null temperatures and their mean."""
     return aggregates.mean_value(_readings(spark, base_dir, "id", "temperature"))
 
 
@@ -100,6 +104,7 @@ def timestamp_regressions(spark: SparkSession, base_dir: str, buckets: int | Non
 
 
 def repeated_reading_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings that arrived more than once with the same sensor, timestamp and temperature."""
     return aggregates.repeated_readings(_readings(spark, base_dir, *READING_COLUMNS))
 
 
@@ -113,6 +118,7 @@ def count_window_mean(spark: SparkSession, base_dir: str, size: int = 10, slide:
 
 
 def count_window_mean_5_3(spark: SparkSession, base_dir: str, buckets: int | None = None) -> DataFrame:
+    """After every third reading of a sensor, the mean of its last up to five."""
     return count_window_mean(spark, base_dir, 5, 3, buckets)
 
 
@@ -126,6 +132,7 @@ def tumbling_count_window_mean(spark: SparkSession, base_dir: str, size: int = 5
 
 def count_window_alarms(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_THRESHOLD,
                         buckets: int | None = None) -> DataFrame:
+    """Firings of the sliding count window whose mean is above the threshold."""
     return count_windows.count_window_alarms(_readings(spark, base_dir, "seq", "id", "temperature"),
                                              threshold, buckets=buckets)
 
@@ -139,19 +146,23 @@ def tumbling_offset_minute_count(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def tumbling_window_end_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor, readings per 15-second arrival window, keyed by the window end in ms."""
     return time_windows.window_end_count(_readings(spark, base_dir, "id", "received_at"), "15 seconds")
 
 
 def sliding_time_window_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor, readings in 30-second arrival windows starting every 15 seconds."""
     return time_windows.window_count(_readings(spark, base_dir, "id", "received_at"),
                                      "30 seconds", "15 seconds")
 
 
 def global_window_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings of all sensors per one-minute arrival window."""
     return time_windows.window_count(_readings(spark, base_dir, "received_at"), "1 minute", key=None)
 
 
 def event_time_minute_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor and event-time minute: rows, non-null values, min, max and mean."""
     return time_windows.event_time_stats(_readings(spark, base_dir, "id", "timestamp", "temperature"))
 
 
@@ -165,6 +176,7 @@ def session_window_count(spark: SparkSession, base_dir: str, gap_seconds: int =
 
 def session_summary(spark: SparkSession, base_dir: str, gap_seconds: int = 60,
                     buckets: int | None = None) -> DataFrame:
+    """Per sensor, arrival-time sessions with span, readings, arrival range and temperatures."""
     s = sessions.gap_sessions(_readings(spark, base_dir, "seq", "id", "temperature", "received_at"),
                               gap_seconds=gap_seconds, buckets=buckets)
     return s.select("id", "session_start", "session_end", F.col("count").alias("readings"),
@@ -175,18 +187,22 @@ def session_summary(spark: SparkSession, base_dir: str, gap_seconds: int = 60,
 
 def high_temperature_share(spark: SparkSession, base_dir: str,
                            threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per sensor and arrival hour, the share of readings above the threshold."""
     return aggregates.high_share(_readings(spark, base_dir, "id", "temperature", "received_at"),
                                  threshold=threshold)
 
 
 def hourly_peak_reading(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor and event-time hour, the highest-temperature reading, earliest arrival on ties."""
     return aggregates.hourly_peak(_readings(spark, base_dir, *READING_COLUMNS))
 
 
 def late_arrival_report(spark: SparkSession, base_dir: str, bound_ms: int = 3000) -> DataFrame:
+    """Per sensor and arrival hour, readings delayed beyond the bound and the largest delay."""
     return aggregates.late_arrivals(_readings(spark, base_dir, "id", "timestamp", "received_at"),
                                     bound_ms=bound_ms)
 
 
 def active_sensors_per_hour_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated number of distinct sensors reporting in each arrival hour."""
     return aggregates.distinct_keys_per_hour(_readings(spark, base_dir, "id", "received_at"))
