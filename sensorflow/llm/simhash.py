@@ -126,13 +126,14 @@ def similar_codes(codes: DataFrame, max_bits: int = 2, parts: int = 3) -> DataFr
     masks = correlated_parts(bit_correlation(codes), parts)
     own = F.array(*[F.col("fp").bitwiseAND(F.lit(_signed(m))) for m in masks])
     sizes = codes.select(F.posexplode(own).alias("part", "key")).groupBy("part", "key").count()
-    work = F.least(F.col("count").cast("double") * (F.col("count") - 1) / 2, F.col("count") * (BITS + 1.0))
-    pairs = {r["part"]: r["pairs"] for r in sizes.groupBy("part").agg(F.sum(work).alias("pairs")).collect()}
-    thresholds = allocate_thresholds([[pairs.get(i, 0.0) * len(_flips(m, t)) for t in range(max_bits + 1)]
+    work = F.sum(F.col("count") + F.least(F.col("count") * (F.col("count") - 1.0) / 2, F.col("count") * (BITS + 1.0)))
+    work = {r["part"]: r["work"] for r in sizes.groupBy("part").agg(work.alias("work")).collect()}
+    thresholds = allocate_thresholds([[work.get(i, 0.0) * len(_flips(m, t)) for t in range(max_bits + 1)]
                                       for i, m in enumerate(masks)], max_bits)
     probes = reduce(DataFrame.unionByName, [_probes(codes, i, m, t) for i, (m, t) in enumerate(zip(masks, thresholds))
                                             if t >= 0])
-    sizes = materialized(probes.groupBy("part", "key").count().where("count > 1"))
+    sizes = materialized(probes.groupBy("part", "key").agg(F.count("*").alias("count"), F.max("home").alias("home"))
+                         .where("home AND count > 1").drop("home"))
 
     def partners(x: Column) -> Column:
         near = lambda y: ((y["fp"] < x["fp"]) & (x["home"] | y["home"])
@@ -222,7 +223,7 @@ def correlated_parts(correlation: np.ndarray, parts: int) -> list[int]:
 def allocate_thresholds(candidates: list[list[float]], max_bits: int) -> list[int]:
     """Per part a threshold of -1 to ``max_bits`` with the fewest candidates in all.
 
-    ``candidates[i][t]`` estimates what part ``i`` yields at threshold ``t``. The
+    ``candidates[i][t]`` estimates the work of part ``i`` at threshold ``t``. The
     thresholds plus one add up to ``max_bits + 1``, which is just enough to miss
     no pair.
     """
