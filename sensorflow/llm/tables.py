@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.session import shared_dir
+from sensorflow.session import scratch_path, shared_dir
 
 BROADCAST_ROWS = 500_000
 
@@ -23,6 +23,13 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True).select(*[F.col(f"`{c}`").alias(c) for c in df.columns])
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a compressed table in the shared folder and read back, for tables that hold texts."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_side(narrow: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``narrow`` computed once, and marked for broadcast only if it has at most ``max_rows`` rows.
 
