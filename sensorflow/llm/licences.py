@@ -38,7 +38,7 @@ def find_licences(docs: DataFrame, threshold: float = 0.8, templates: list[tuple
     """
     known = docs.sparkSession.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, licence string, wording string")
     sizes = [r[0] - 1 for r in known.select(F.regexp_count("wording", F.lit(WORD))).collect()]
-    ratio = threshold / (2 - threshold)
+    ratio = threshold / (2 - threshold) - 1e-9  # rounding must not cut off a similarity of exactly the threshold
     smallest, largest = min(sizes) * ratio, max(sizes) / ratio
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))

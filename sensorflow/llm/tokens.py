@@ -21,12 +21,13 @@ from sensorflow.llm.tables import join_side
 from sensorflow.llm.wavelet import WaveletMatrix
 
 BLOCK_TOKENS = 1 << 18    # a block closes with the document that reaches this size
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 ROW_GROUP_BYTES = 16 << 20
 
 # A single blank between two other characters always separates tokens of a byte-level
 # vocabulary; the next token begins with the blank.
 SEPARATOR = re.compile(r"(?<=\S) (?=\S)")
+OTHER_BLANKS = re.compile(r"\s\s|^\s|\s$")
 
 BLOCKS = ("shard int, block int, n_tokens long, doc_ids array<long>, ends array<long>, "
           "zeros array<long>, planes array<binary>, ranks array<binary>")
@@ -64,7 +65,7 @@ def text_encoder(definition: str) -> Callable[[str], bytes]:
     encode, pieces = kept[definition]
 
     def run(text: str) -> bytes:
-        first, *rest = SEPARATOR.split(text)
+        first, *rest = SEPARATOR.split(text) if OTHER_BLANKS.search(text) else text.split(" ")
         return encode(first) + b"".join(map(pieces.__getitem__, rest))
 
     return run
