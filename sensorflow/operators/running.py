@@ -133,9 +133,8 @@ def running_count(df: DataFrame, key: str, order: list[str], bucket_order: str,
 def latest_per_key(df: DataFrame, key: str = "id", order: str = "seq",
                    columns: tuple[str, ...] = ("timestamp", "temperature")) -> DataFrame:
     """One row per key: the whole row with the greatest ``order`` (last arrival wins)."""
-    last = F.max(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in columns]))
-    res = df.groupBy(key).agg(last.alias("_last"))
-    return res.select(key, F.col("_last._o").alias(order), *[F.col(f"_last.{c}").alias(c) for c in columns])
+    # One value per column keeps this a hash aggregate; the maximum of whole rows would sort them all first.
+    return df.groupBy(key).agg(F.max(order).alias(order), *[F.max_by(c, order).alias(c) for c in columns])
 
 
 def max_reading_per_key(df: DataFrame, key: str = "id", order: str = "seq",
@@ -150,6 +149,4 @@ def max_reading_per_key(df: DataFrame, key: str = "id", order: str = "seq",
 def max_value_per_key(df: DataFrame, key: str = "id", order: str = "seq",
                       timestamp: str = "timestamp", value: str = "temperature") -> DataFrame:
     """Per key: the timestamp of its last arrival and its maximum value."""
-    last = F.max(F.struct(F.col(order).alias("_o"), F.col(timestamp).alias("_ts")))
-    res = df.groupBy(key).agg(last.alias("_last"), F.max(value).alias("max_temperature"))
-    return res.select(key, F.col("_last._ts").alias("last_timestamp"), "max_temperature")
+    return df.groupBy(key).agg(F.max_by(timestamp, order).alias("last_timestamp"), F.max(value).alias("max_temperature"))

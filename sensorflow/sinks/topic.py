@@ -2,21 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
 
 def topic_sink_options(servers: str, topic: str, checkpoint: str) -> dict[str, str]:
     return {"kafka.bootstrap.servers": servers, "topic": topic, "checkpointLocation": checkpoint}
-
-
-def write_stream_to_topic(values: DataFrame, servers: str, topic: str, checkpoint: str,
-                          trigger: dict | None = None):
-    """Start a stream that publishes column ``value`` to ``topic``; returns the query.
-
-    Needs the Spark Kafka connector on the classpath.
-    """
-    writer = (values.select("value").writeStream.format("kafka")
-              .options(**topic_sink_options(servers, topic, checkpoint)))
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()

@@ -19,21 +19,22 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def _lines_of_files(files: DataFrame, root: str) -> DataFrame:
     """Explode whole-file rows into ``source_file, line_no, value``.
 
-    Every line of a landing file ends with ``\n``; the empty string after the
-    final terminator is not a line. ``source_file`` is the file's path relative
+    ``\n`` ends a line, also the last one if the file ends with it; a last line
+    without it counts as well. An empty file has no lines. ``source_file`` is the file's path relative
     to the landing root.
     """
     rel = _relative_path(root)
     parts = F.split(F.col("value"), "\n", -1)
-    lines = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
+    lines = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     return (files.select(rel.alias("source_file"), F.posexplode(lines).alias("pos", "value"))
             .select("source_file", (F.col("pos") + 1).cast("int").alias("line_no"), "value"))
 
 
 def _relative_path(root: str):
-    """The scanned file's path relative to ``root``."""
+    """The scanned file's path relative to ``root``, as the file system names it."""
     marker = _strip_scheme(root.rstrip("/")) + "/"
-    path = F.col("_metadata.file_path")
+    # Spark reports paths percent-encoded; a plus sign in them is a plus sign.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return path.substr(F.instr(path, marker) + F.lit(len(marker)), F.lit(1 << 20))
 
 

@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 def topic_source_options(servers: str, topic: str, starting_offsets: str = "latest",
                          extra: dict[str, str] | None = None) -> dict[str, str]:
-    """Options of a one-topic subscription; starts from the latest offsets unless told otherwise."""
+    """Options of a one-topic subscription; starts from the latest offsets unless told otherwise.
+
+    Records that expire before they are read fail the job, Spark's default, so no loss goes unseen.
+    """
     opts = {"kafka.bootstrap.servers": servers, "subscribe": topic,
-            "startingOffsets": starting_offsets, "failOnDataLoss": "false"}
+            "startingOffsets": starting_offsets}
     opts.update(extra or {})
     return opts
 
