@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.llm.tables import materialized
+from sensorflow.llm.tables import BROADCAST_ROWS, materialized
 
 
 def connected_components(links: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
@@ -15,7 +17,8 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
     larger neighbours at its smallest one, *small star* does so for the smaller
     neighbours. Both keep connectivity, never add links, and need a number of
     rounds logarithmic in the longest chain. Every round is a grouped minimum
-    and a join; a node with very many links is split by adaptive execution.
+    and a join; a node with very many links is split by adaptive execution, or
+    meets a broadcast table of minima when there are few links.
 
     Links are undirected; repeated links, links of a node to itself and links
     with a null end are ignored. No links give no rows.
@@ -23,9 +26,10 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
     links = materialized(_distinct(links.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
                                    .where(F.col(left).isNotNull() & F.col(right).isNotNull())))
     before = None
-    while (state := _state(links)) != before:
+    while (state := _state(links)) != before and state[0]:
         before = state
-        links = materialized(_small_star(_large_star(links)))
+        side = F.broadcast if 2 * state[0] <= BROADCAST_ROWS else lambda df: df
+        links = materialized(_small_star(_large_star(links, side), side))
     roots = links.select(F.col("b").alias("node")).distinct()
     return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .unionByName(roots.withColumn("component", F.col("node"))))
@@ -40,13 +44,14 @@ def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+def _large_star(links: DataFrame, side: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
     smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return _distinct(both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
+    return both.where("b > a").join(side(smallest), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, side: Callable[[DataFrame], DataFrame]) -> DataFrame:
     smallest = links.groupBy("a").agg(F.min("b").alias("m"))
-    moved = links.join(smallest, "a").select(F.greatest("b", "m").alias("a"), F.least("b", "m").alias("b"))
-    return _distinct(moved.unionByName(smallest.select("a", F.col("m").alias("b"))))
+    moved = links.join(side(smallest), "a").select(
+        F.inline(F.array(F.struct(F.greatest("b", "m").alias("a"), F.least("b", "m").alias("b")), F.struct("a", F.col("m").alias("b")))))
+    return _distinct(moved)
