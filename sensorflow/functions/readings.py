@@ -15,6 +15,9 @@ one every parser in this package applies:
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -198,3 +201,13 @@ def utf8_text(value: Column | str) -> Column:
 def is_utf8(value: Column | str) -> Column:
     """Whether a binary payload is valid UTF-8 (null for null)."""
     return F.is_valid_utf8(_col(value).cast("string"))
+
+
+def sensor_key(id_col: Column | str) -> Column:
+    """One key for all spellings of a sensor's id: compatibility characters folded, outer blanks cut, lower case."""
+    @F.pandas_udf("string")
+    def key(ids: pd.Series) -> pd.Series:
+        known = {i: unicodedata.normalize("NFKC", i).strip(" ").lower() for i in ids.dropna().unique()}
+        return pd.Series([known.get(i) for i in ids], dtype=object)
+
+    return key(_col(id_col))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.functions.text import characters, whitespace_tokens
-from sensorflow.operators.running import running_count
+from sensorflow.operators.running import running_aggregate
+from sensorflow.operators.scan import BUCKET, add_order_bucket
 
 DEFAULT_TOP_K = 20
 DEFAULT_SKETCH_ITEMS = 10_000
@@ -72,6 +73,8 @@ def approx_top_characters(lines: DataFrame, k: int = DEFAULT_TOP_K,
 def running_character_count(lines: DataFrame, order: str = "line_id", value: str = "value",
                             buckets: int | None = None) -> DataFrame:
     """Per character occurrence in ``(line_id, pos)`` order: how often it has been seen so far."""
-    tokens = character_tokens(lines, value, (order,))
-    res = running_count(tokens, "token", [order, "pos"], order, "running_count", buckets)
+    # Buckets are cut on the lines, weighed by their length, so texts are taken apart only once.
+    cut = add_order_bucket(lines, order, buckets, weight=F.greatest(F.length(value), F.lit(1)))
+    tokens = character_tokens(cut, value, (order, BUCKET))
+    res = running_aggregate(tokens, {"running_count": (F.lit(1), F.sum)}, "token", [order, "pos"])
     return res.select(order, F.col("pos").cast("int").alias("pos"), "token", "running_count")

@@ -20,8 +20,3 @@ def with_key(df: DataFrame, key: str | Column) -> DataFrame:
     k = F.col(key) if isinstance(key, str) else key
     return df.withColumn(KEY_VALUE, F.coalesce(k.cast("string"), F.lit(""))).withColumn(
         KEY_NULL, k.isNull())
-
-
-def key_column() -> Column:
-    """The original key back from the pair (null when flagged)."""
-    return F.when(~F.col(KEY_NULL), F.col(KEY_VALUE))

@@ -13,6 +13,8 @@ skips nulls, so a NaN maximum stays NaN from its arrival on.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,6 @@ from sensorflow.operators.keys import KEY_COLS, with_key
 from sensorflow.operators.scan import BUCKET, add_order_bucket
 
 _POS = "_pos"      # 0 for the carry-in row of a bucket, 1 for data rows
-_CARRY = "_carry"
 UNBOUNDED = Window.unboundedPreceding
 
 
@@ -31,30 +32,33 @@ def _best_reading(seq: Column, timestamp: Column, temperature: Column) -> Column
         seq.alias("best_seq"), timestamp.alias("ts")))
 
 
-def _with_carry(d: DataFrame, value: Column, combine: str, order: str) -> DataFrame:
-    """Union data rows with one carry-in row per ``(key, bucket)``.
+def running_aggregate(df: DataFrame, aggregates: dict[str, tuple[Column, Callable[[Column], Column]]],
+                      key: str | Column = "id", order: str | list[str] = "seq", include_current: bool = True,
+                      buckets: int | None = None) -> DataFrame:
+    """Add, per row, aggregates over its key's rows up to it in ``order``, or before it without ``include_current``.
 
-    ``value`` is the per-row contribution; the carry row holds ``combine``
-    (``max`` or ``sum``) of the contributions of all earlier buckets of the key.
-    Returns columns of ``d`` plus ``_v`` (contribution) and ``_pos``.
+    ``aggregates`` gives each new column a pair: what one row contributes, and an
+    aggregate function that combines contributions as well as combined ones, such
+    as ``F.sum``, ``F.min`` or ``F.max``. A count sums ones, a mean divides two
+    sums, and the previous row is the maximum of structs that begin with the order.
+    ``key`` is a column or any expression. The first of the ``order`` columns, a
+    number or timestamp that is never null, cuts the buckets, unless ``df`` has them.
     """
-    data = d.withColumn("_v", value).withColumn(_POS, F.lit(1))
-    agg = F.max if combine == "max" else F.sum
-    summary = data.groupBy(*KEY_COLS, BUCKET).agg(agg("_v").alias("_bv"))
+    order = [order] if isinstance(order, str) else order
+    parts = {name: f"_part_{i}" for i, name in enumerate(aggregates)}
+    merge = {parts[name]: fn for name, (_, fn) in aggregates.items()}
+    d = with_key(df, key)
+    if BUCKET not in df.columns:
+        d = add_order_bucket(d, order[0], buckets)
+    data = d.withColumns({parts[name]: value for name, (value, _) in aggregates.items()} | {_POS: F.lit(1)})
+    summary = data.groupBy(*KEY_COLS, BUCKET).agg(*[fn(F.col(c)).alias(c) for c, fn in merge.items()])
     earlier = Window.partitionBy(*KEY_COLS).orderBy(BUCKET).rowsBetween(UNBOUNDED, -1)
-    carry = (summary.withColumn("_v", agg("_bv").over(earlier))
-             .where(F.col("_v").isNotNull())
-             .select(*KEY_COLS, BUCKET, "_v", F.lit(0).alias(_POS)))
-    return data.unionByName(carry, allowMissingColumns=True)
-
-
-def _bucketed(df: DataFrame, key: str, order: str, buckets: int | None) -> DataFrame:
-    return add_order_bucket(with_key(df, key), order, buckets)
-
-
-def _running_window(order: str, upper: int = 0) -> Window:
-    return (Window.partitionBy(*KEY_COLS, BUCKET).orderBy(_POS, order)
-            .rowsBetween(UNBOUNDED, upper))
+    carry = summary.withColumns({c: fn(F.col(c)).over(earlier) for c, fn in merge.items()} | {_POS: F.lit(0)})
+    w = (Window.partitionBy(*KEY_COLS, BUCKET).orderBy(_POS, *order)
+         .rowsBetween(UNBOUNDED, 0 if include_current else -1))
+    res = (data.unionByName(carry, allowMissingColumns=True)
+           .withColumns({name: merge[c](F.col(c)).over(w) for name, c in parts.items()}))
+    return res.where(F.col(_POS) == 1).drop(*merge, _POS, BUCKET, *KEY_COLS)
 
 
 def running_max_temperature(df: DataFrame, key: str = "id", order: str = "seq",
@@ -65,10 +69,8 @@ def running_max_temperature(df: DataFrame, key: str = "id", order: str = "seq",
     Nulls are skipped (null until a non-null value arrives); after a NaN the
     maximum stays NaN.
     """
-    d = _bucketed(df, key, order, buckets)
-    u = _with_carry(d, F.col(value), "max", order)
-    out = u.withColumn("max_temperature", F.max("_v").over(_running_window(order)))
-    return out.where(F.col(_POS) == 1).select(order, key, timestamp, "max_temperature")
+    out = running_aggregate(df, {"max_temperature": (F.col(value), F.max)}, key, order, buckets=buckets)
+    return out.select(order, key, timestamp, "max_temperature")
 
 
 def running_max_reading(df: DataFrame, key: str = "id", order: str = "seq",
@@ -79,23 +81,12 @@ def running_max_reading(df: DataFrame, key: str = "id", order: str = "seq",
     Earliest arrival wins ties, so an equal later value never replaces the
     best. Best columns are null while the key has only null values.
     """
-    d = _bucketed(df, key, order, buckets)
-    u = _with_carry(d, _best_reading(F.col(order), F.col(timestamp), F.col(value)), "max", order)
-    best = F.max("_v").over(_running_window(order))
-    out = u.withColumn("_best", best).where(F.col(_POS) == 1)
+    best = _best_reading(F.col(order), F.col(timestamp), F.col(value))
+    out = running_aggregate(df, {"_best": (best, F.max)}, key, order, buckets=buckets)
     return out.select(order, key, F.col("_best.best_seq").alias("best_seq"),
                       F.col("_best.ts").alias(timestamp), F.col("_best.t").alias(value))
 
 
-def prior_max(df: DataFrame, key: str = "id", order: str = "seq", value: str = "timestamp",
-              out: str = "prior_max_timestamp", buckets: int | None = None) -> DataFrame:
-    """Add the key's largest non-null ``value`` among strictly earlier rows."""
-    d = _bucketed(df, key, order, buckets)
-    u = _with_carry(d, F.col(value), "max", order)
-    res = u.withColumn(out, F.max("_v").over(_running_window(order, -1)))
-    return res.where(F.col(_POS) == 1).drop("_v", _POS, BUCKET, *KEY_COLS)
-
-
 def timestamp_regressions(df: DataFrame, key: str = "id", order: str = "seq",
                           timestamp: str = "timestamp", buckets: int | None = None) -> DataFrame:
     """Rows whose timestamp is below the largest timestamp their key sent earlier.
@@ -103,31 +94,12 @@ def timestamp_regressions(df: DataFrame, key: str = "id", order: str = "seq",
     Null timestamps and a key's first row never regress; equal ones do not.
     """
     base = df.select(order, key, timestamp)
-    res = prior_max(base, key, order, timestamp, "prior_max_timestamp", buckets)
+    res = running_aggregate(base, {"prior_max_timestamp": (F.col(timestamp), F.max)}, key, order,
+                            include_current=False, buckets=buckets)
     return (res.where(F.col(timestamp) < F.col("prior_max_timestamp"))
             .select(order, key, timestamp, "prior_max_timestamp"))
 
 
-def running_count(df: DataFrame, key: str, order: list[str], bucket_order: str,
-                  out: str = "running_count", buckets: int | None = None) -> DataFrame:
-    """Add the number of rows of the key at or before each row in ``order``.
-
-    ``bucket_order`` is the leading order column used to cut buckets (rows that
-    share it stay together).
-    """
-    d = add_order_bucket(with_key(df, key), bucket_order, buckets)
-    data = d.withColumn("_v", F.lit(1).cast("long")).withColumn(_POS, F.lit(1))
-    summary = data.groupBy(*KEY_COLS, BUCKET).agg(F.count("*").alias("_bv"))
-    earlier = Window.partitionBy(*KEY_COLS).orderBy(BUCKET).rowsBetween(UNBOUNDED, -1)
-    carry = (summary.withColumn("_v", F.sum("_bv").over(earlier))
-             .where(F.col("_v").isNotNull())
-             .select(*KEY_COLS, BUCKET, "_v", F.lit(0).alias(_POS)))
-    u = data.unionByName(carry, allowMissingColumns=True)
-    w = Window.partitionBy(*KEY_COLS, BUCKET).orderBy(_POS, *order).rowsBetween(UNBOUNDED, 0)
-    res = u.withColumn(out, F.sum("_v").over(w)).where(F.col(_POS) == 1)
-    return res.drop("_v", _POS, BUCKET, *KEY_COLS)
-
-
 # ---------------------------------------------------------------- final forms
 
 def latest_per_key(df: DataFrame, key: str = "id", order: str = "seq",

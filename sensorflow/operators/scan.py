@@ -21,64 +21,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-MIN_BUCKETS = 1
-MAX_BUCKETS = 100_000
-MIN_ROWS_PER_BUCKET = 10_000
+ROWS_PER_BUCKET = 1_000_000
 SAMPLE_PER_BUCKET = 64
 SAMPLE_SEED = 17
-QUANTILE_ACCURACY = 10_000
 
 
-def bucket_count(spark, rows: int | None = None, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                 buckets: int | None = None) -> int:
-    """Number of order buckets: explicit, else sized from the row count.
-
-    At least the shuffle parallelism is used so every task has work when keys
-    are few, but no bucket is planned below ``MIN_ROWS_PER_BUCKET`` rows.
-    """
-    if buckets:
-        return max(MIN_BUCKETS, min(MAX_BUCKETS, int(buckets)))
-    parallelism = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    by_rows = math.ceil((rows or 0) / max(1, rows_per_bucket))
-    wanted = min(max(by_rows, parallelism), (rows or 0) // MIN_ROWS_PER_BUCKET)
-    return max(MIN_BUCKETS, min(MAX_BUCKETS, wanted))
+def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Number of order buckets for so many rows; it grows with them without end, so buckets do not."""
+    return max(1, math.ceil(rows / rows_per_bucket))
 
 
 def add_order_bucket(df: DataFrame, order: str | Column, buckets: int | None = None,
-                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                     rows_per_bucket: int = ROWS_PER_BUCKET, weight: Column | None = None) -> DataFrame:
     """Add ``_bucket``: a non-decreasing function of ``order`` with about equal rows per value.
 
-    ``order`` must be numeric (or a timestamp) and never null. Boundaries are
-    quantiles of a sample of that single column, computed by Spark; only the
-    boundaries (at most ``MAX_BUCKETS`` numbers) reach the driver. Equal order
-    values always share a bucket. The sample has a fixed seed, so a recomputed
-    plan cuts the same buckets.
+    ``order`` must be numeric (or a timestamp) and never null. With ``weight``, a
+    whole number, a row counts as so many. Spark counts the rows and takes
+    quantiles of a sample of that single column before this returns; only the
+    boundaries reach the driver, one number for each bucket. Equal order values
+    always share a bucket. The sample has a fixed seed, so a recomputed plan cuts
+    the same buckets.
     """
-    spark = df.sparkSession
     o = F.col(order) if isinstance(order, str) else order
-    probe = df.select(_as_double(o).alias("_o"))
-    # Boundaries only need about equal row counts per bucket, so they come
-    # from a Bernoulli sample of about SAMPLE_PER_BUCKET rows per bucket (as
-    # Spark's range partitioner does); the count reads no column data.
-    n = probe.count()
-    b = bucket_count(spark, n, rows_per_bucket, buckets)
-    if b <= 1 or n == 0:
-        return df.withColumn(BUCKET, F.lit(0).cast("int"))
-    fraction = min(1.0, SAMPLE_PER_BUCKET * b / n)
-    sample = probe.sample(False, fraction, seed=SAMPLE_SEED) if fraction < 1.0 else probe
-    probs = [i / b for i in range(1, b)]
-    row = sample.agg(F.percentile_approx("_o", probs, QUANTILE_ACCURACY).alias("q")).first()
-    cuts = row["q"] or []
-    splits = [-math.inf] + sorted({c for c in cuts if c is not None and math.isfinite(c)}) + [math.inf]
-    if len(splits) <= 2:
-        return df.withColumn(BUCKET, F.lit(0).cast("int"))
+    probe = df.select(_as_double(o).alias("_o"), (F.lit(1) if weight is None else weight).alias("_w"))
+    n = buckets if buckets == 1 else probe.agg(F.coalesce(F.sum("_w"), F.lit(0))).first()[0]
+    b = buckets or bucket_count(n, rows_per_bucket)
+    cuts = _quantiles(probe, b, n) if b > 1 and n else []
+    splits = [-math.inf, *sorted({c for c in cuts if c is not None and math.isfinite(c)}), math.inf]
+    if len(splits) == 2:
+        return df.withColumn(BUCKET, F.lit(0))
     tmp = "_order_as_double"
     bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=BUCKET, handleInvalid="keep")
     out = bucketizer.transform(df.withColumn(tmp, _as_double(o)))
     return out.withColumn(BUCKET, F.col(BUCKET).cast("int")).drop(tmp)
 
 
+def _quantiles(probe: DataFrame, buckets: int, total: int) -> list[float]:
+    """Boundaries of ``buckets`` about equal parts, from some ``SAMPLE_PER_BUCKET`` sampled values for each.
+
+    A row is drawn as often as its share of the sample says, rounded at random.
+    """
+    share = F.col("_w") * min(1.0, SAMPLE_PER_BUCKET * buckets / total)
+    copies = F.floor(share + F.rand(SAMPLE_SEED)).cast("int")
+    sample = probe.select(F.explode(F.array_repeat("_o", copies)).alias("_o"))
+    parts = [i / buckets for i in range(1, buckets)]
+    return sample.agg(F.percentile_approx("_o", parts, SAMPLE_PER_BUCKET * buckets)).first()[0] or []
+
+
 def _as_double(o: Column) -> Column:
     """Order value as a double (timestamps become epoch seconds with fraction).
 

@@ -5,11 +5,11 @@ Arrival order is ``seq``; ids compare exactly and a null id is a key of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorflow.functions.readings import DEFAULT_THRESHOLD
-from sensorflow.operators import aggregates, count_windows, lines, routing, running, sessions, time_windows
+from sensorflow.functions.readings import DEFAULT_THRESHOLD, sensor_key
+from sensorflow.operators import aggregates, changes, count_windows, lines, routing, running, sessions, time_windows
 from sensorflow.operators.tasks import partition_tags
 from sensorflow.sources.tables import readings
 
@@ -206,3 +206,44 @@ def late_arrival_report(spark: SparkSession, base_dir: str, bound_ms: int = 3000
 def active_sensors_per_hour_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated number of distinct sensors reporting in each arrival hour."""
     return aggregates.distinct_keys_per_hour(_readings(spark, base_dir, "id", "received_at"))
+
+
+# -- changes from one reading to the next ----------------------------------------
+
+def sensor_drift_report(spark: SparkSession, base_dir: str, bound: float = 5.0, buckets: int | None = None) -> DataFrame:
+    """Readings more than ``bound`` away from their sensor's previous temperature, with the hour's number of them."""
+    return changes.temperature_jumps(_readings(spark, base_dir, "seq", "id", "temperature", "received_at"), bound, buckets)
+
+
+def silent_sensor_report(spark: SparkSession, base_dir: str, threshold_seconds: float = 600,
+                         buckets: int | None = None) -> DataFrame:
+    """Per sensor, pauses in arrival longer than the threshold, with the last reading before each."""
+    return changes.silences(_readings(spark, base_dir), threshold_seconds, buckets)
+
+
+def alarm_episodes(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_THRESHOLD,
+                   buckets: int | None = None) -> DataFrame:
+    """Per sensor, runs of readings above the threshold with start, end, length and peak."""
+    return changes.alarm_episodes(_readings(spark, base_dir, "seq", "id", "temperature", "received_at"), threshold, buckets)
+
+
+def hourly_temperature_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor, every hour from its first to its last reading, the last known temperature carried over silent ones."""
+    return changes.hourly_series(_readings(spark, base_dir, "seq", "id", "temperature", "received_at"))
+
+
+def reading_against_history(spark: SparkSession, base_dir: str, buckets: int | None = None) -> DataFrame:
+    """Every reading beside the earlier temperatures of its sensor, however the id is spelled."""
+    d = _readings(spark, base_dir, "seq", "id", "temperature").withColumn("sensor_key", sensor_key("id"))
+    return changes.against_history(d, "sensor_key", buckets).select(
+        "seq", "sensor_key", "temperature", "earlier", "lowest", "highest", "mean")
+
+
+def sensor_id_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids that are only other spellings of the same sensor, with the readings under each."""
+    ids = (_readings(spark, base_dir, "seq", "id").where(F.col("id").isNotNull()).groupBy("id")
+           .agg(F.count("*").alias("readings"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+           .withColumn("sensor_key", sensor_key("id")))
+    spellings = F.count("*").over(Window.partitionBy("sensor_key"))
+    return (ids.withColumn("_spellings", spellings).where(F.col("_spellings") > 1)
+            .select("sensor_key", "id", "readings", "first_seq", "last_seq"))

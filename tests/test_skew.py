@@ -8,7 +8,7 @@ import collections
 from pyspark.sql import functions as F
 
 from sensorflow.operators import count_windows, running, sessions
-from sensorflow.operators.scan import BUCKET, add_order_bucket
+from sensorflow.operators.scan import BUCKET, add_order_bucket, bucket_count
 from tests.compare import assert_same_rows, spark_rows
 
 SCHEMA = "seq long, id string, timestamp long, temperature double"
@@ -39,11 +39,24 @@ def test_results_do_not_depend_on_bucket_count(spark):
         assert_same_rows(spark_rows(op(64)), one)
 
 
-def test_bucket_count_rule(spark):
-    from sensorflow.operators.scan import MAX_BUCKETS, bucket_count
-    parallelism = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert bucket_count(spark, 500) == 1
-    assert bucket_count(spark, 30_000) == min(parallelism, 3)
-    assert bucket_count(spark, 10 ** 9) == max(parallelism, 500)
-    assert bucket_count(spark, 10 ** 15) == MAX_BUCKETS
-    assert bucket_count(spark, 10, buckets=7) == 7
+def test_bucket_count_follows_the_rows():
+    assert [bucket_count(n, 100) for n in (0, 1, 100, 101, 10 ** 9)] == [1, 1, 1, 2, 10 ** 7]
+
+
+def test_buckets_weigh_rows(spark):
+    df = spark.createDataFrame([(i, 91 if i < 10 else 1) for i in range(100)], "seq long, size int")
+    sizes = add_order_bucket(df, "seq", buckets=4, weight=F.col("size")).groupBy(BUCKET).agg(F.sum("size")).collect()
+    assert len(sizes) == 4 and max(n for _, n in sizes) <= 2 * 1000 / 4
+
+
+def test_running_aggregate_with_computed_key_and_any_merge(spark):
+    df = skewed(spark, 300).withColumn("temperature", F.when(F.col("seq") % 7 > 0, F.col("temperature")))
+    lowest, expected = {}, []
+    for seq, sensor, _, t in sorted(tuple(r) for r in df.collect()):
+        expected.append((seq, lowest.get(sensor[:2])))
+        if t is not None:
+            lowest[sensor[:2]] = min(t, lowest.get(sensor[:2], t))
+    for buckets in (1, 5, 40):
+        got = running.running_aggregate(df, {"lowest": (F.col("temperature"), F.min)}, F.substring("id", 1, 2),
+                                        include_current=False, buckets=buckets)
+        assert_same_rows(spark_rows(got, ["seq", "lowest"]), expected)
