@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorflow.functions.readings import DEFAULT_THRESHOLD, fence_flag, route, with_parsed_reading
+from sensorflow.functions.readings import DEFAULT_THRESHOLD, fence_flag, reading_json, route, with_parsed_reading
 from sensorflow.functions.text import characters
 from sensorflow.operators import topic
 from sensorflow.sinks.files import labelled
@@ -31,19 +31,27 @@ def labelled_lines(spark: SparkSession, landing: str, sink: Sink, label: str = "
 
 def ingest_with_quarantine(spark: SparkSession, landing: str, valid_path: str, quarantine_path: str,
                            checkpoint: str, max_files_per_trigger: int | None = None,
-                           trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+                           trigger: dict | None = None, line_ids: DataFrame | None = None
+                           ) -> tuple[StreamingQuery, StreamingQuery]:
     """Parse landing lines; valid readings and invalid lines go to separate folders.
 
+    Lines are known by ``source_file, line_no``; with a table ``line_ids`` of these
+    and ``line_id``, both outputs carry that id too.
+
     Two file-sink queries over the same landing folder, each with its own
     checkpoint under ``checkpoint``: each output is committed exactly once per
     micro-batch, so a restart neither loses nor repeats rows. Returns both queries.
     """
-    parsed = fence_flag(with_parsed_reading(stream_landing_files(spark, landing, max_files_per_trigger),
-                                            "value"), "_p_valid")
+    lines = stream_landing_files(spark, landing, max_files_per_trigger)
+    position = ["source_file", "line_no"]
+    if line_ids is not None:
+        lines = lines.join(line_ids.select(*position, "line_id"), position, "left")
+        position = ["line_id", *position]
+    parsed = fence_flag(with_parsed_reading(lines, "value"), "_p_valid")
     valid = parsed.where(F.col("_ok")).select(
-        "source_file", "line_no", F.col("_p_id").alias("id"), F.col("_p_timestamp").alias("timestamp"),
+        *position, F.col("_p_id").alias("id"), F.col("_p_timestamp").alias("timestamp"),
         F.col("_p_temperature").alias("temperature"))
-    invalid = parsed.where(~F.col("_ok")).select("source_file", "line_no", "value")
+    invalid = parsed.where(~F.col("_ok")).select(*position, "value")
     q_valid = file_sink(valid_path, f"{checkpoint}/valid", trigger=trigger)(valid)
     q_invalid = file_sink(quarantine_path, f"{checkpoint}/quarantine", trigger=trigger)(invalid)
     return q_valid, q_invalid
@@ -71,6 +79,11 @@ def count_window_mean(readings: DataFrame, sink: Sink, size: int = 10, slide: in
     return sink(state.count_window_mean(readings, size, slide))
 
 
+def alarm_changes(readings: DataFrame, sink: Sink, threshold: float = DEFAULT_THRESHOLD) -> StreamingQuery:
+    """One message when a sensor's temperature goes above ``threshold``, and one when it is back."""
+    return sink(state.alarm_changes(readings, threshold))
+
+
 def _tokens(lines: DataFrame) -> DataFrame:
     return lines.select("line_id", F.posexplode(characters("value")).alias("pos", "token")).select(
         "line_id", F.col("pos").cast("int").alias("pos"), "token")
@@ -151,12 +164,25 @@ def topic_to_hash(frame: DataFrame, make_client: Callable[[], HashClient], hash_
     changed, with their newest reading overall, so a late, older record never
     overwrites a newer one and a replayed batch writes the same values.
     """
-    from sensorflow.functions.readings import reading_json
-
-    parsed = topic.parsed_readings(frame)
-    newest = parsed.groupBy("id").agg(
+    newest = topic.parsed_readings(frame).groupBy("id").agg(
         F.max(F.struct("timestamp", "partition", "offset", "temperature")).alias("b"))
+    return _newest_to_hash(newest, make_client, hash_name, checkpoint, ttl_seconds, trigger)
+
 
+def readings_to_hash(readings: DataFrame, make_client: Callable[[], HashClient], hash_name: str,
+                     checkpoint: str, ttl_seconds: int = DEFAULT_TTL_SECONDS,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Keep the hash current: per sensor its last-arrived reading, written once per batch. Null ids are left out.
+
+    The last reading is kept across batches as in :func:`topic_to_hash`.
+    """
+    newest = readings.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.max(F.struct("seq", "timestamp", "temperature")).alias("b"))
+    return _newest_to_hash(newest, make_client, hash_name, checkpoint, ttl_seconds, trigger)
+
+
+def _newest_to_hash(newest: DataFrame, make_client: Callable[[], HashClient], hash_name: str, checkpoint: str,
+                    ttl_seconds: int, trigger: dict | None) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
         fields = batch.select(F.col("id").alias("field"),
                               reading_json("id", "b.timestamp", "b.temperature").alias("value"))
@@ -173,4 +199,3 @@ def _with_generation(make_client: Callable[[], HashClient], batch_id: int) -> Ca
             client.generation = batch_id + 1
         return client
     return make
-

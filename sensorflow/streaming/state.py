@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from sensorflow.functions.readings import ALARM_LABEL, NORMAL_LABEL
+
 NEG_INF = float("-inf")
 
 
@@ -191,6 +193,30 @@ def count_window_mean(stream: DataFrame, size: int = 10, slide: int = 2) -> Data
     return out.select("id", "seq", "n", "window_rows", mean.alias("mean_temperature"))
 
 
+# -- changes of the alarm state ---------------------------------------------------
+
+def _alarm_change_fold(key, batches, state):
+    pdf = _concat_sorted(batches, ["seq"])
+    (before,) = state.get if state.exists else (False,)
+    high = pdf["high"].to_numpy(dtype=bool)
+    state.update((bool(high[-1]),))
+    yield pdf.assign(id=key[0])[high != np.concatenate([[before], high[:-1]])]
+
+
+def alarm_changes(stream: DataFrame, threshold: float) -> DataFrame:
+    """``seq, id, temperature, status`` of readings that take their sensor into the alarm or out of it.
+
+    Null and NaN temperatures change nothing. State per key is whether it is in alarm.
+    """
+    t = F.col("temperature")
+    d = stream.where(t.isNotNull() & ~F.isnan(t)).select("seq", "id", "temperature", (t > threshold).alias("high"))
+    out = d.groupBy("id").applyInPandasWithState(
+        _alarm_change_fold, "seq long, id string, temperature double, high boolean", "high boolean", "append",
+        GroupStateTimeout.NoTimeout)
+    return out.select("seq", "id", F.when(F.col("high"), t).alias("temperature"),
+                      F.when(F.col("high"), ALARM_LABEL).otherwise(NORMAL_LABEL).alias("status"))
+
+
 # -- running character count ------------------------------------------------------
 
 def _running_count_fold(key, batches, state):
