@@ -25,30 +25,52 @@ CACHED_PIECES = 200_000
 ROW_GROUP_BYTES = 16 << 20
 
 # A single blank between two other characters always separates tokens of a byte-level
-# vocabulary; the next token begins with the blank.
+# vocabulary; the next token begins with the blank. So do the places before a mark that
+# follows a letter or digit, and around a single line break between other characters.
 SEPARATOR = re.compile(r"(?<=\S) (?=\S)")
-OTHER_BLANKS = re.compile(r"\s\s|^\s|\s$")
+INSIDE = re.compile(r"(?<=[^\W_])(?=[!-/:-@\[-^`{-~])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
+LATIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+# Byte-level vocabularies write bytes that cannot be printed as the characters from 256 on.
+PRINTED = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(PRINTED)))}
 
 BLOCKS = ("shard int, block int, n_tokens long, doc_ids array<long>, ends array<long>, "
           "zeros array<long>, planes array<binary>, ranks array<binary>")
 
 
+class OtherBlanks(Exception):
+    """A text has blanks that do not stand alone."""
+
+
 class Pieces(dict):
-    """Token ids, as little-endian 32-bit numbers, of a blank followed by the key.
+    """Token ids, as little-endian 32-bit numbers, of ``before`` followed by the key.
 
     Frequent pieces are encoded once. When the table is full it becomes the
-    older generation, from which pieces still in use move back.
+    older generation, from which pieces still in use move back. What follows a
+    mark or line break within a piece is looked up in ``inner``, by default here;
+    pieces in which ``special`` finds a token of its own stay whole.
     """
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], special: re.Pattern, before: str = "", inner: Pieces | None = None):
         super().__init__()
-        self.encode, self.older = encode, {}
+        self.encode, self.special, self.before = encode, special, before
+        self.inner, self.older = self if inner is None else inner, {}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHED_PIECES:
             self.older = dict(self)
             self.clear()
-        ids = self[piece] = self.older.get(piece) or self.encode(" " + piece)
+        ids = self.older.get(piece)
+        if ids is None:
+            first, *rest = [piece] if self.special.search(piece) else INSIDE.split(piece)
+            if rest:
+                ids = self[first] + b"".join(map(self.inner.__getitem__, rest))
+            elif piece == "\n" or piece and not piece[0].isspace() and not piece[-1].isspace():
+                ids = self.encode(self.before + piece)
+            else:
+                raise OtherBlanks
+        self[piece] = ids
         return ids
 
 
@@ -60,13 +82,28 @@ def text_encoder(definition: str) -> Callable[[str], bytes]:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(definition)
-        encode = lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        kept[definition] = encode, Pieces(encode)
-    encode, pieces = kept[definition]
+        model = tokenizer.model
+
+        def encode(text: str) -> bytes:
+            if LATIN_WORD.fullmatch(text):  # the model takes a single word as it is, at half the cost
+                letters = text.encode().decode("latin-1").translate(BYTE_LETTERS)
+                return array("I", [token.id for token in model.tokenize(letters)]).tobytes()
+            return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+        added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+        special = re.compile("|".join(added) or "(?!)")
+        starts = Pieces(encode, special)
+        kept[definition] = encode, starts, Pieces(encode, special, " ", starts)
+    encode, starts, pieces = kept[definition]
 
     def run(text: str) -> bytes:
-        first, *rest = SEPARATOR.split(text) if OTHER_BLANKS.search(text) else text.split(" ")
-        return encode(first) + b"".join(map(pieces.__getitem__, rest))
+        first, *rest = text.split(" ")
+        try:
+            return starts[first] + b"".join(map(pieces.__getitem__, rest))
+        except OtherBlanks:
+            first, *rest = SEPARATOR.split(text)
+            last = encode(" " + rest.pop()) if rest else b""
+            return encode(first) + b"".join(map(pieces.__getitem__, rest)) + last
 
     return run
 
