@@ -1,10 +1,10 @@
-"""Licence notices in texts: every line, and every text as a whole, against known wordings.
+"""Licence notices in texts: lines, whole texts and passages inside them, against known wordings.
 
 Texts and templates are reduced to lower-case words and compared by the Dice
 coefficient of their word pairs, ``2 * common / (pairs in one + pairs in the
-other)``. It cannot reach the threshold unless the sizes are within a fixed ratio,
-so texts outside it are never compared; the others meet a template only through
-a pair both have. Everything is column expressions, joins and grouped counts.
+other)``. It cannot reach the threshold unless a fixed share of a template's pairs
+is in the text, so only texts with that share are looked at in detail. Everything
+is column expressions, joins and grouped counts.
 """
 
 from __future__ import annotations
@@ -28,36 +28,91 @@ def _pairs(words: Column) -> Column:
 
 def find_licences(docs: DataFrame, threshold: float = 0.8, templates: list[tuple[str, str]] = TEMPLATES,
                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, line, licence, similarity``: one row for every line or whole text like a template.
+    """``doc_id, line, licence, similarity``: one row for every line, whole text or passage like a template.
 
     ``line`` counts from 0 and is null for a text of several lines that matches
     as a whole. Of several templates the most similar one is named, then the
-    first of the list. ``templates`` are names and wordings of two words or more.
-    Null and empty texts and texts of one word match nothing; a repeated row
-    gives its matches again.
+    first of the list. A passage is a run of words as long as a template,
+    within a line or over several; it is given with the line it starts in, unless
+    it overlaps a line or text that matches or a passage that has more in common
+    with a template.
+    ``templates`` are names and wordings of two words or more. Null and empty
+    texts and texts of one word match nothing; a repeated row gives its matches again.
     """
     known = docs.sparkSession.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, licence string, wording string")
-    sizes = [r[0] - 1 for r in known.select(F.regexp_count("wording", F.lit(WORD))).collect()]
-    ratio = threshold / (2 - threshold) - 1e-9  # rounding must not cut off a similarity of exactly the threshold
-    smallest, largest = min(sizes) * ratio, max(sizes) / ratio
-
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    lines = rows.select("row", "doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
-    whole = rows.where(F.contains("text", F.lit("\n"))).select("row", "doc_id", F.lit(None).cast("int").alias("line"), "text")
-    units = (lines.unionByName(whole).where((F.regexp_count("text", F.lit(WORD)) - 1).between(smallest, largest))
-             .withColumn("words", _words(F.col("text"))).withColumn("size", F.size("words") - 1)
-             .select("row", "doc_id", "line", "size", F.explode(_pairs(F.col("words"))).alias("pair")))
     wordings = (known.withColumn("words", _words(F.col("wording"))).withColumn("wording_size", F.size("words") - 1)
                 .select("template", "licence", "wording_size", F.explode(_pairs(F.col("words"))).alias("pair"))
                 .groupBy("template", "licence", "wording_size", "pair").agg(F.count("*").alias("wording_n")))
+    ratio = threshold / (2 - threshold) - 1e-9  # rounding must not cut off a similarity of exactly the threshold
 
-    within = (units["size"] >= wordings["wording_size"] * ratio) & (units["size"] * ratio <= wordings["wording_size"])
+    by_line = F.transform(F.split("text", "\n", -1), _words)
+    words = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+             .select("row", "doc_id", by_line.alias("by_line"))
+             .select("row", "doc_id", F.transform("by_line", F.size).alias("sizes"), F.flatten("by_line").alias("words"))
+             .where(F.size("words") > 1))
+    pairs = words.select("row", "doc_id", "sizes", F.posexplode(_pairs(F.col("words"))).alias("at", "pair"))
+    of_text = [F.first(c).alias(c) for c in ("doc_id", "sizes")]
     # The templates are a short list that the caller passes as an argument, so they fit every task.
-    common = (units.join(F.broadcast(wordings), (units["pair"] == wordings["pair"]) & within)
-              .groupBy("row", "doc_id", "line", "size", "licence", "template", "wording_size", wordings["pair"], "wording_n")
-              .agg(F.count("*").alias("n"))
-              .groupBy("row", "doc_id", "line", "size", "licence", "template", "wording_size").agg(F.sum(F.least("n", "wording_n")).alias("common")))
-    best = F.max(F.struct("similarity", (-F.col("template")).alias("earlier"), "licence")).alias("best")
-    return (common.withColumn("similarity", 2 * F.col("common") / (F.col("size") + F.col("wording_size")))
-            .where(F.col("similarity") >= threshold).groupBy("row", "doc_id", "line").agg(best)
-            .select("doc_id", "line", "best.licence", "best.similarity"))
+    found = (pairs.join(F.broadcast(wordings.select("pair").distinct()), "pair").groupBy("row")
+             .agg(*of_text, F.collect_list(F.struct("pair", "at")).alias("found")))
+    places = (found.select("row", "doc_id", "sizes", F.inline("found")).groupBy("row", "pair")
+              .agg(*of_text, F.sort_array(F.collect_list("at")).alias("places")).join(F.broadcast(wordings), "pair"))
+    # A pair counts as often as the template has it: not if that many equal ones lie between it and the start.
+    counted = F.transform("places", lambda at, i: F.struct(at.alias("at"), F.when(
+        i >= F.col("wording_n"), F.get("places", (i - F.col("wording_n")).cast("int"))).otherwise(-1).alias("before")))
+    likely = (places.groupBy("row", "template", "licence", "wording_size")
+              .agg(*of_text, F.sum(F.least(F.size("places"), "wording_n")).alias("most"), F.sort_array(F.flatten(F.collect_list(counted))).alias("hits"))
+              .where(F.col("most") >= F.col("wording_size") * ratio))
+
+    matches = (likely.select("row", "doc_id", "sizes", "template", "licence", F.explode(F.concat(_units(), _passages())).alias("m"))
+               .select("row", "doc_id", "sizes", "template", "licence", "m.*").where(F.col("similarity") >= threshold))
+    best = F.max_by(F.struct("unit", "line", "first", "last", "common", "similarity", "template", "licence"),
+                    F.struct("similarity", -F.col("template")))
+    single = matches.groupBy("row", "doc_id", "sizes", "unit", "line", "first", "last").agg(best.alias("m"))
+    rank = F.struct((~F.col("m.unit")).alias("passage"), (-F.col("m.common") * F.col("m.similarity")).alias("weight"), "m.template", "m.first", "m")
+    chosen = F.aggregate("ranked", F.filter("ranked", lambda r: ~r["passage"]), lambda kept, r: F.when(
+        r["passage"] & ~F.exists(kept, lambda k: (k["m"]["first"] <= r["m"]["last"]) & (r["m"]["first"] <= k["m"]["last"])),
+        F.concat(kept, F.array(r))).otherwise(kept))
+    return (single.groupBy("row", "doc_id").agg(F.sort_array(F.collect_list(rank)).alias("ranked"))
+            .select("doc_id", F.explode(chosen).alias("r")).select("doc_id", "r.m.line", "r.m.licence", "r.m.similarity"))
+
+
+def _match(unit: bool, line: Column, first: Column, last: Column, common: Column) -> Column:
+    """A run of word pairs from ``first`` to ``last`` with ``common`` of them in the template."""
+    similarity = 2 * common / (last - first + 1 + F.col("wording_size"))
+    return F.struct(F.lit(unit).alias("unit"), line.cast("int").alias("line"), first.cast("int").alias("first"),
+                    last.cast("int").alias("last"), common.cast("int").alias("common"), similarity.alias("similarity"))
+
+
+def _line_of(at: Column) -> Column:
+    """The line that word ``at`` of the text is in."""
+    state = F.struct(F.lit(0).alias("line"), F.lit(0).alias("end"))
+    return F.aggregate("sizes", state, lambda s, n: F.struct(
+        (s["line"] + (s["end"] + n <= at).cast("int")).alias("line"), (s["end"] + n).alias("end")), lambda s: s["line"])
+
+
+def _units() -> Column:
+    """Every line with a word pair of the template, and a text of several lines as a whole."""
+    inside = lambda first, last: F.size(F.filter("hits", lambda h: h["at"].between(first, last) & (h["before"] < first)))
+    starts = F.array_distinct(F.transform("hits", lambda h: _line_of(h["at"])))
+
+    def line(i: Column) -> Column:
+        first = F.aggregate(F.slice("sizes", 1, i), F.lit(0), lambda s, n: s + n)
+        last = first + F.get("sizes", i) - 2
+        return _match(True, i, first, last, inside(first, last))
+
+    last = F.aggregate("sizes", F.lit(0), lambda s, n: s + n) - 2
+    whole = F.array(_match(True, F.lit(None), F.lit(0), last, inside(F.lit(0), last)))
+    return F.concat(F.transform(starts, line), F.when(F.size("sizes") > 1, whole).otherwise(F.slice(whole, 1, 0)))
+
+
+def _passages() -> Column:
+    """Runs as long as the template from every pair of it in the text."""
+    size = F.col("wording_size")
+
+    def run(h: Column, i: Column) -> Column:
+        last = h["at"] + size - 1
+        common = F.size(F.filter(F.slice("hits", i + 1, size), lambda o: (o["at"] <= last) & (o["before"] < h["at"])))
+        return _match(False, _line_of(h["at"]), h["at"], last, common)
+
+    return F.transform("hits", run)

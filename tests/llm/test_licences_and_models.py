@@ -35,9 +35,28 @@ def plain_matches(docs, threshold=0.8):
                     best = max(best, (2 * (a & b).total() / (a.total() + b.total()), -i, name))
             if best[0] >= threshold:
                 out.append((doc_id, line, best[2], round(best[0], 9)))
+        out += plain_passages(doc_id, text or "", {line for i, line, *_ in out if i == doc_id}, threshold)
     return sorted(out, key=str)
 
 
+def plain_passages(doc_id, text, matched, threshold):
+    """Runs as long as a template that overlap no matched line and no run with more in common."""
+    words = [(w, n) for n, line in enumerate(text.split("\n")) for w in re.findall(r"[^\W_]+", line.lower())]
+    taken = set(range(len(words))) if None in matched else {i for i, (_, n) in enumerate(words) if n in matched}
+    text_pairs, runs, out = [(a[0], b[0]) for a, b in zip(words, words[1:])], [], []
+    for i, (name, wording) in enumerate(TEMPLATES):
+        known = pairs(wording)
+        size = known.total()
+        for at, pair in enumerate(text_pairs):
+            if pair in known and (common := (Counter(text_pairs[at:at + size]) & known).total()) / size >= threshold:
+                runs.append((-common * common / size, i, at, size, name, common / size))
+    for _, _, at, size, name, similarity in sorted(runs):
+        if taken.isdisjoint(range(at, at + size)):
+            taken |= set(range(at, at + size))
+            out.append((doc_id, words[at][1], name, round(similarity, 9)))
+    return out
+
+
 def test_notices_match_plain_dice(spark):
     rng = random.Random(1)
     docs = [(1, None, 0, "x"), (2, "", 0, "x"), (3, "word", 0, "x"), (4, "the license the license", 0, "x"), (5, "long text of the " * 5000, 0, "x")]
@@ -53,6 +72,18 @@ def test_notices_match_plain_dice(spark):
     assert licences.find_licences(frame.limit(0)).count() == 0
 
 
+def test_notices_inside_longer_texts_are_found(spark):
+    """Notices wrapped over lines or within a longer line, among made-up words."""
+    filler = lambda n, start: " ".join(f"filler{start + i}" for i in range(n))
+    mit = next(w for name, w in TEMPLATES if name == "MIT" and len(w) > 500).strip()
+    docs = [(1, f"{filler(300, 0)}\n{filler(9, 400)}\n{mit}\n{filler(300, 500)}", 0, "x"),
+            (2, f"{filler(40, 0)}. Released under the ISC License. {filler(40, 50)}", 0, "x"),
+            (3, f"{filler(20, 0)} released under\nthe ISC License {filler(20, 50)}\n{mit.replace(chr(10), ' ')} {filler(200, 90)}", 0, "x"),
+            (4, f"{filler(50, 0)} released {filler(5, 60)} under the {filler(5, 70)} license", 0, "x")]
+    got = licences.find_licences(spark.createDataFrame(docs, DOCS)).collect()
+    assert sorted((r[0], r[1], r[2], r[3]) for r in got) == [(1, 2, "MIT", 1.0), (2, 0, "ISC", 1.0), (3, 0, "ISC", 1.0), (3, 2, "MIT", 1.0)]
+
+
 def sentences(n, seed):
     """Neutral and insulting sentences; insults mostly name one group, neutral ones mostly others."""
     rng = random.Random(seed)
