@@ -84,6 +84,30 @@ def test_notices_inside_longer_texts_are_found(spark):
     assert sorted((r[0], r[1], r[2], r[3]) for r in got) == [(1, 2, "MIT", 1.0), (2, 0, "ISC", 1.0), (3, 0, "ISC", 1.0), (3, 2, "MIT", 1.0)]
 
 
+def test_near_identical_licences_get_their_own_names(spark):
+    """Every wording among made-up words, and the usual header of GPL 2 written out."""
+    gpl2 = """This program is free software; you can redistribute it and/or
+modify it under the terms of the GNU General Public License
+as published by the Free Software Foundation; either version 2
+of the License, or (at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License
+along with this program; if not, see
+<https://www.gnu.org/licenses/>."""
+    wordings = [("GPL-2.0-or-later", gpl2), *TEMPLATES]
+    filler = " ".join(f"filler{i}" for i in range(400))
+    docs = [(2 * i + j, f"{around}\n{wording.strip()}\n{around}", 0, "x") for i, (_, wording) in enumerate(wordings) for j, around in enumerate(["", filler])]
+    got = licences.find_licences(spark.createDataFrame(docs, DOCS)).select("doc_id", "licence").distinct().collect()
+    want = {(2 * i + j, name) for i, (name, _) in enumerate(wordings) for j in range(2)}
+    assert {tuple(r) for r in got} == want
+    assert {name for name, _ in TEMPLATES} >= {"BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-or-later", "LGPL-2.1-or-later", "AGPL-3.0-or-later"}
+
+
 def sentences(n, seed):
     """Neutral and insulting sentences; insults mostly name one group, neutral ones mostly others."""
     rng = random.Random(seed)
