@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm import licences, lines, linear, mixing, neighbours, phrases, quality, sharding, simhash, tokens, toxicity
+from sensorflow.llm import collocations, lattice, licences, lines, linear, mixing, neighbours, phrases, quality, sharding, simhash, tokens, toxicity
 from sensorflow.session import scratch_path
 from sensorflow.sources.tables import read_table
 
@@ -102,3 +102,13 @@ def nearest_embeddings(spark: SparkSession, base_dir: str, k: int = 10, every: i
     vectors = read_table(spark, base_dir, "embeddings", ["vec_id", "embedding"])
     codes = vectors.select(F.col("vec_id").alias("id"), neighbours.sign_code("embedding").alias("code"))
     return neighbours.top_k(codes.where(F.col("id") % every == 0), codes, k)
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per language the 2,000 phrases of two to four words whose words go together most."""
+    return collocations.collocations(read_table(spark, base_dir, "documents", ["text", "lang"]))
+
+
+def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding's number of near copies under the same label, and the group it belongs to."""
+    return lattice.near_vectors(read_table(spark, base_dir, "embeddings", ["vec_id", "embedding", "label"]))
