@@ -11,12 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm import collocations, lattice, licences, lines, linear, mixing, neighbours, phrases, quality, sharding, simhash, tokens, toxicity
+from sensorflow.llm import alignment, collocations, lattice, licences, lines, linear, mixing, neighbours, phrases, quality, sharding, simhash, tokens, toxicity
 from sensorflow.session import scratch_path
 from sensorflow.sources.tables import read_table
 
 SHARDS = 24
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 TOXIC = 0.7
 
@@ -112,3 +113,10 @@ def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every embedding's number of near copies under the same label, and the group it belongs to."""
     return lattice.near_vectors(read_table(spark, base_dir, "embeddings", ["vec_id", "embedding", "label"]))
+
+
+def token_alignment(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers cut every document, and how usual the links between their tokens are in the corpus."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokens(read_table(spark, base_dir, "documents", ["doc_id", "text"]),
+                                  os.path.join(folder, TOKENIZER), os.path.join(folder, PIECE_MODEL))
