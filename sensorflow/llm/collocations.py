@@ -23,7 +23,7 @@ from sensorflow.llm.tables import join_side, materialized
 
 LONGEST = 4
 SCORE = "2000000 * CAST(a AS DECIMAL(20, 0)) div (CAST(l AS DECIMAL(20, 0)) + r)"   # whole numbers of any size
-CHUNK_BYTES = 8 << 20          # text hashed at once
+CHUNK_BYTES = 2 << 20          # text hashed at once
 FILTER_BITS = 27               # the filter of frequent fingerprints takes 16 MB whatever the corpus
 BASE = 0x9E3779B97F4A7C15      # odd, so it has an inverse among 64-bit numbers
 END_OF_PIECE, END_OF_TEXT = b"\n", b"\x0b"
