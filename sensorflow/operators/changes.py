@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.readings import DEFAULT_THRESHOLD
 from sensorflow.operators.aggregates import utc_hour
+from sensorflow.operators.keys import KEY_COLS, with_key
 from sensorflow.operators.running import running_aggregate
 
 HOUR = "INTERVAL 1 HOUR"
@@ -101,3 +102,40 @@ def against_history(df: DataFrame, key: str | Column, buckets: int | None = None
                           key, include_current=False, buckets=buckets)
     return (d.withColumn("earlier", F.coalesce("earlier", F.lit(0)))
             .withColumn("mean", F.when(F.col("earlier") > 0, F.col("_sum") / F.col("earlier"))).drop("_sum"))
+
+
+def alarm_level(df: DataFrame, threshold: float = DEFAULT_THRESHOLD, buckets: int | None = None) -> DataFrame:
+    """``changed_at, in_alarm``: the number of sensors whose last reading is above ``threshold``, whenever it changes.
+
+    Readings without an id or a temperature are passed over. First every sensor's
+    entries and exits are found, then they are added up over time; both run in
+    buckets, so neither a sensor nor the whole fleet is counted in one task.
+    """
+    order = ["received_at", "seq"]
+    d = df.where(F.col("id").isNotNull() & is_measured("temperature")).select(*order, "id", (F.col("temperature") > threshold).alias("high"))
+    state = F.struct(*order, "high")
+    d = running_aggregate(d, {"_before": (state, F.max)}, order=order, include_current=False, buckets=buckets)
+    step = F.col("high").cast("int") - F.coalesce(F.col("_before.high"), F.lit(False)).cast("int")
+    steps = d.groupBy(F.col("received_at").alias("changed_at")).agg(F.sum(step).alias("step")).where("step != 0")
+    level = running_aggregate(steps, {"in_alarm": (F.col("step"), F.sum)}, F.lit("all"), "changed_at", buckets=buckets)
+    return level.select("changed_at", "in_alarm")
+
+
+def unusual_values(df: DataFrame, limit: float = 3.5) -> DataFrame:
+    """``seq, id, hour_of_day, temperature, usual, spread`` of readings far from their sensor's median at that hour of the day.
+
+    ``spread`` is the median distance from the median; a reading is far when 0.6745
+    times its distance exceeds ``limit`` times the spread. Readings without a finite
+    temperature are left out. Equal temperatures are counted before medians are
+    taken, so a group is as large as the number of its distinct temperatures.
+    """
+    group = [*KEY_COLS, "hour_of_day"]
+    hour = F.floor(F.pmod(F.unix_seconds("received_at"), F.lit(86_400)) / 3600).cast("int")
+    d = with_key(df.where(is_measured("temperature") & (F.abs("temperature") < float("inf")))
+                 .select("seq", "id", hour.alias("hour_of_day"), "temperature"), "id")
+    counts = d.groupBy(*group, "temperature").agg(F.count("*").alias("n"))
+    middle = counts.groupBy(*group).agg(F.percentile("temperature", F.lit(0.5), F.col("n")).alias("usual"))
+    distance = F.abs(F.col("temperature") - F.col("usual"))
+    usual = counts.join(middle, group).groupBy(*group, "usual").agg(F.percentile(distance, F.lit(0.5), F.col("n")).alias("spread"))
+    return (d.join(usual, group).where(0.6745 * distance > limit * F.col("spread"))
+            .select("seq", "id", "hour_of_day", "temperature", "usual", "spread"))

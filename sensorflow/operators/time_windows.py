@@ -9,7 +9,8 @@ aggregate with partial aggregation; a sliding window expands each row into
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -45,3 +46,30 @@ def event_time_stats(df: DataFrame, size: str = "1 minute", key: str = "id",
         F.max(v).alias("max_temperature"), F.avg(v).alias("mean_temperature"))
     return res.select(key, F.col("w.start").alias("window_start"), "rows", "count",
                       "min_temperature", "max_temperature", "mean_temperature")
+
+
+def rolling_statistics(df: DataFrame, length: str = "24 hours", step: str = "15 minutes", threshold: float = 30.0) -> DataFrame:
+    """``id, window_end, readings, high, lowest, highest, mean`` of the ``length`` before every ``step`` that holds readings.
+
+    ``length`` is a whole number of steps. Readings are summed up once per step, and
+    windows combine those sums, so a long window costs as little as a short one. Null
+    and NaN temperatures only count as readings.
+    """
+    t = F.col("temperature")
+    known = F.when(~F.isnan(t), t)
+    panes = df.groupBy("id", F.window("received_at", step).end.alias("pane")).agg(
+        F.count("*").alias("readings"), F.count_if((t > threshold) & ~F.isnan(t)).alias("high"), F.min(known).alias("lowest"),
+        F.max(known).alias("highest"), F.sum(known).alias("total"), F.count(known).alias("known"))
+    last = F.col("pane") + F.expr(f"INTERVAL {length}") - F.expr(f"INTERVAL {step}")
+    following = F.lead("pane").over(Window.partitionBy("id").orderBy("pane"))
+    # Steps without readings follow the last pane that their window holds.
+    ends = panes.withColumn("_until", F.least(last, following - F.expr(f"INTERVAL {step}"))).withColumn(
+        "window_end", F.explode(F.sequence("pane", "_until", F.expr(f"INTERVAL {step}"))))
+    own = lambda c: F.when(F.col("window_end") == F.col("pane"), F.col(c))
+    seconds = F.unix_seconds("window_end")
+    held = (Window.partitionBy("id").orderBy(seconds)
+            .rangeBetween(1 - int(pd.Timedelta(length).total_seconds()), Window.currentRow))
+    over = lambda fn, c: fn(own(c)).over(held)
+    return ends.select("id", "window_end", over(F.sum, "readings").alias("readings"), over(F.sum, "high").alias("high"),
+                       over(F.min, "lowest").alias("lowest"), over(F.max, "highest").alias("highest"),
+                       (over(F.sum, "total") / F.nullif(over(F.sum, "known"), F.lit(0))).alias("mean"))

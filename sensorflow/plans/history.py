@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.readings import is_utf8
 from sensorflow.operators.ingest import parse_lines
+from sensorflow.sinks.versions import Versions
 from sensorflow.sources.tables import reading_lines, readings, topic_records
 
 SOURCES = ["readings", "lines", "topic"]
@@ -43,12 +44,12 @@ def reading_history_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return merged_history(readings(spark, base_dir), _parsed(spark, base_dir))
 
 
-def write_reading_history(spark: SparkSession, base_dir: str, history_path: str, quarantine_path: str) -> None:
-    """Write the merged history, and invalid lines and messages unchanged with their position.
+def write_reading_history(spark: SparkSession, base_dir: str, path: str) -> None:
+    """Publish the merged history (table ``history``) and invalid lines and messages, unchanged with their position (``quarantine``).
 
-    A table that is already there stays as it is, so a repeated run changes nothing.
+    Both appear together in the :class:`~sensorflow.sinks.versions.Versions` at ``path``,
+    so a run that breaks off can be repeated, and one on the same input gives the same tables.
     """
     parsed = _parsed(spark, base_dir)
-    merged_history(readings(spark, base_dir), parsed).write.mode("ignore").parquet(history_path)
-    (parsed.where("NOT _ok").select("origin", "line_id", "source_file", "line_no", "topic", "partition", "offset", "value")
-     .write.mode("ignore").parquet(quarantine_path))
+    invalid = parsed.where("NOT _ok").select("origin", "line_id", "source_file", "line_no", "topic", "partition", "offset", "value")
+    Versions(path).write(history=merged_history(readings(spark, base_dir), parsed), quarantine=invalid)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorflow.plans import history, keyvalue, readings
+from sensorflow.sinks.versions import Versions
 from sensorflow.streaming import jobs
 from sensorflow.streaming.sinks import file_sink, run_to_end
 from sensorflow.streaming.sources import stream_readings
@@ -56,10 +57,24 @@ def test_history_holds_each_reading_once(spark, base, scratch):
             invalid += 1
     expected = [(*k, c["readings"], c["lines"], c["topic"]) for k, c in counts.items()]
     assert_same_rows(spark_rows(history.reading_history_merge(spark, base)), expected)
+    store = Versions(f"{scratch}/store")
     for _ in range(2):
-        history.write_reading_history(spark, base, f"{scratch}/history", f"{scratch}/quarantine")
-        assert spark.read.parquet(f"{scratch}/history").count() == len(expected)
-        assert spark.read.parquet(f"{scratch}/quarantine").count() == invalid
+        history.write_reading_history(spark, base, store.path)
+        assert store.read(spark, "history").count() == len(expected)
+        assert store.read(spark, "quarantine").count() == invalid
+
+
+def test_history_is_written_after_a_broken_run(spark, odd, scratch, monkeypatch):
+    store, merged = Versions(f"{scratch}/store"), history.merged_history
+    broken = lambda *tables: merged(*tables).where(F.raise_error(F.lit("stopped")).cast("boolean"))
+    monkeypatch.setattr(history, "merged_history", broken)
+    with pytest.raises(Exception, match="stopped"):
+        history.write_reading_history(spark, odd, store.path)
+    assert store.read(spark, "history") is None and store.read(spark, "quarantine") is None
+    monkeypatch.undo()
+    history.write_reading_history(spark, odd, store.path)
+    assert store.read(spark, "history").count() == history.reading_history_merge(spark, odd).count()
+    assert not store.read(spark, "quarantine").isEmpty()
 
 
 def test_spellings_and_earlier_readings(spark, base):
