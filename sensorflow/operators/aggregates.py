@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions.readings import DEFAULT_THRESHOLD, is_high
-from sensorflow.operators.running import _best_reading
+from sensorflow.operators.running import best_reading
 
 HOUR_US = 3_600_000_000
 
@@ -50,7 +50,7 @@ def hourly_peak(df: DataFrame, key: str = "id", order: str = "seq",
     """Per key and event-time hour: the reading with the highest value, earliest arrival on ties."""
     d = df.where(F.col(timestamp).isNotNull() & F.col(value).isNotNull())
     hour = utc_hour(event_time(timestamp)).alias("hour_start")
-    best = F.max(_best_reading(F.col(order), F.col(timestamp), F.col(value)))
+    best = F.max(best_reading(F.col(order), F.col(timestamp), F.col(value)))
     res = d.groupBy(key, hour).agg(best.alias("_b"))
     return res.select(key, "hour_start", F.col("_b.best_seq").alias("best_seq"),
                       F.col("_b.ts").alias(timestamp), F.col("_b.t").alias(value))

@@ -23,18 +23,20 @@ from sensorflow.operators.scan import BUCKET, add_order_bucket
 
 _POS = "_pos"      # 0 for the carry-in row of a bucket, 1 for data rows
 UNBOUNDED = Window.unboundedPreceding
+BEFORE_ALL = -1    # bucket of what came before the table
+Aggregates = dict[str, tuple[Column, Callable[[Column], Column]]]
 
 
-def _best_reading(seq: Column, timestamp: Column, temperature: Column) -> Column:
+def best_reading(seq: Column, timestamp: Column, temperature: Column) -> Column:
     """Orderable struct: highest temperature, then earliest arrival (``~seq`` reverses order)."""
     return F.when(temperature.isNotNull(), F.struct(
         temperature.alias("t"), F.bitwise_not(seq).alias("rev_seq"),
         seq.alias("best_seq"), timestamp.alias("ts")))
 
 
-def running_aggregate(df: DataFrame, aggregates: dict[str, tuple[Column, Callable[[Column], Column]]],
+def running_aggregate(df: DataFrame, aggregates: Aggregates,
                       key: str | Column = "id", order: str | list[str] = "seq", include_current: bool = True,
-                      buckets: int | None = None) -> DataFrame:
+                      buckets: int | None = None, start: DataFrame | None = None) -> DataFrame:
     """Add, per row, aggregates over its key's rows up to it in ``order``, or before it without ``include_current``.
 
     ``aggregates`` gives each new column a pair: what one row contributes, and an
@@ -43,6 +45,7 @@ def running_aggregate(df: DataFrame, aggregates: dict[str, tuple[Column, Callabl
     sums, and the previous row is the maximum of structs that begin with the order.
     ``key`` is a column or any expression. The first of the ``order`` columns, a
     number or timestamp that is never null, cuts the buckets, unless ``df`` has them.
+    ``start`` holds what :func:`running_state` gave for rows that came before ``df``.
     """
     order = [order] if isinstance(order, str) else order
     parts = {name: f"_part_{i}" for i, name in enumerate(aggregates)}
@@ -52,6 +55,9 @@ def running_aggregate(df: DataFrame, aggregates: dict[str, tuple[Column, Callabl
         d = add_order_bucket(d, order[0], buckets)
     data = d.withColumns({parts[name]: value for name, (value, _) in aggregates.items()} | {_POS: F.lit(1)})
     summary = data.groupBy(*KEY_COLS, BUCKET).agg(*[fn(F.col(c)).alias(c) for c, fn in merge.items()])
+    if start is not None:
+        summary = summary.unionByName(start.select(
+            *KEY_COLS, F.lit(BEFORE_ALL).alias(BUCKET), *[F.col(name).alias(c) for name, c in parts.items()]))
     earlier = Window.partitionBy(*KEY_COLS).orderBy(BUCKET).rowsBetween(UNBOUNDED, -1)
     carry = summary.withColumns({c: fn(F.col(c)).over(earlier) for c, fn in merge.items()} | {_POS: F.lit(0)})
     w = (Window.partitionBy(*KEY_COLS, BUCKET).orderBy(_POS, *order)
@@ -61,6 +67,14 @@ def running_aggregate(df: DataFrame, aggregates: dict[str, tuple[Column, Callabl
     return res.where(F.col(_POS) == 1).drop(*merge, _POS, BUCKET, *KEY_COLS)
 
 
+def running_state(df: DataFrame, aggregates: Aggregates, key: str | Column = "id", start: DataFrame | None = None) -> DataFrame:
+    """One row per key with its aggregates over ``start`` and all rows of ``df``, from which later rows go on."""
+    rows = with_key(df, key).select(*KEY_COLS, *[value.alias(name) for name, (value, _) in aggregates.items()])
+    if start is not None:
+        rows = rows.unionByName(start)
+    return rows.groupBy(*KEY_COLS).agg(*[fn(F.col(name)).alias(name) for name, (_, fn) in aggregates.items()])
+
+
 def running_max_temperature(df: DataFrame, key: str = "id", order: str = "seq",
                             timestamp: str = "timestamp", value: str = "temperature",
                             buckets: int | None = None) -> DataFrame:
@@ -81,7 +95,7 @@ def running_max_reading(df: DataFrame, key: str = "id", order: str = "seq",
     Earliest arrival wins ties, so an equal later value never replaces the
     best. Best columns are null while the key has only null values.
     """
-    best = _best_reading(F.col(order), F.col(timestamp), F.col(value))
+    best = best_reading(F.col(order), F.col(timestamp), F.col(value))
     out = running_aggregate(df, {"_best": (best, F.max)}, key, order, buckets=buckets)
     return out.select(order, key, F.col("_best.best_seq").alias("best_seq"),
                       F.col("_best.ts").alias(timestamp), F.col("_best.t").alias(value))
@@ -112,7 +126,7 @@ def latest_per_key(df: DataFrame, key: str = "id", order: str = "seq",
 def max_reading_per_key(df: DataFrame, key: str = "id", order: str = "seq",
                         timestamp: str = "timestamp", value: str = "temperature") -> DataFrame:
     """One row per key with its highest-value reading, earliest arrival winning ties."""
-    best = F.max(_best_reading(F.col(order), F.col(timestamp), F.col(value)))
+    best = F.max(best_reading(F.col(order), F.col(timestamp), F.col(value)))
     res = df.groupBy(key).agg(best.alias("_best"))
     return res.select(key, F.col("_best.best_seq").alias("best_seq"),
                       F.col("_best.ts").alias(timestamp), F.col("_best.t").alias(value))

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorflow.functions.readings import DEFAULT_THRESHOLD, fence_flag, reading_json, route, with_parsed_reading
-from sensorflow.functions.text import characters
 from sensorflow.operators import topic
+from sensorflow.operators.characters import character_tokens
 from sensorflow.sinks.files import labelled
 from sensorflow.sinks.keyvalue import DEFAULT_TTL_SECONDS, HashClient, upsert_fields
 from sensorflow.sources.text import stream_landing_files
-from sensorflow.streaming import state
 from sensorflow.streaming.sinks import AVAILABLE_NOW, Sink, file_sink
 
 
@@ -67,36 +66,9 @@ def threshold_routes(readings: DataFrame, path: str, checkpoint: str,
             .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
-def running_max_reading(readings: DataFrame, sink: Sink) -> StreamingQuery:
-    return sink(state.running_max_reading(readings))
-
-
-def running_max_temperature(readings: DataFrame, sink: Sink) -> StreamingQuery:
-    return sink(state.running_max_temperature(readings))
-
-
-def count_window_mean(readings: DataFrame, sink: Sink, size: int = 10, slide: int = 2) -> StreamingQuery:
-    return sink(state.count_window_mean(readings, size, slide))
-
-
-def alarm_changes(readings: DataFrame, sink: Sink, threshold: float = DEFAULT_THRESHOLD) -> StreamingQuery:
-    """One message when a sensor's temperature goes above ``threshold``, and one when it is back."""
-    return sink(state.alarm_changes(readings, threshold))
-
-
-def _tokens(lines: DataFrame) -> DataFrame:
-    return lines.select("line_id", F.posexplode(characters("value")).alias("pos", "token")).select(
-        "line_id", F.col("pos").cast("int").alias("pos"), "token")
-
-
-def running_character_count(lines: DataFrame, sink: Sink) -> StreamingQuery:
-    """Per character occurrence, its running count across all batches so far."""
-    return sink(state.running_token_count(_tokens(lines)))
-
-
 def character_totals(lines: DataFrame, changelog: Sink) -> StreamingQuery:
     """Per character, the total so far; each batch publishes the totals it changed."""
-    totals = _tokens(lines).groupBy("token").agg(F.count("*").alias("count"))
+    totals = character_tokens(lines).groupBy("token").agg(F.count("*").alias("count"))
     return changelog(totals)
 
 

@@ -6,10 +6,12 @@ import math
 import os
 from collections import defaultdict
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from sensorflow.operators import running, scan
 from sensorflow.sinks.versions import Versions
 from sensorflow.streaming import batches
 from sensorflow.streaming.sinks import run_to_end
@@ -86,3 +88,17 @@ def test_hours_are_corrected_by_late_readings(spark, odd, scratch, n_cuts):
         expected.append((i, start, len(found), late, *((min(known), max(known), sum(known) / len(known)) if known else (None,) * 3)))
     out = in_two_runs(spark, table, scratch, batches.hourly_rollup, [int(c) for c in cuts_of(table, n_cuts)])
     assert_same_rows(spark_rows(batches.hourly_table(out.read_all(spark, "hours"))), expected)
+
+
+def test_a_sensor_with_much_of_a_batch_runs_in_several_tasks(spark, scratch, monkeypatch):
+    """Work is split by key and order bucket; the state has one row per sensor, and a repeated batch leaves it as it was."""
+    small = partial(scan.add_order_bucket, rows_per_bucket=500)
+    monkeypatch.setattr(running, "add_order_bucket", small)
+    table = spark.range(6000).select(F.col("id").alias("seq"), F.when(F.col("id") % 3 > 0, "hot").otherwise(F.col("id").cast("string")).alias("id"),
+                                     F.col("id").alias("timestamp"), (F.col("id") * 37 % 1000).cast("double").alias("temperature"),
+                                     F.timestamp_seconds("id").alias("received_at"))
+    buckets = small(table.where("id = 'hot'"), "seq").groupBy(scan.BUCKET).count().collect()
+    assert len(buckets) >= 7 and max(r["count"] for r in buckets) < 1000
+    out = in_two_runs(spark, table, scratch, batches.running_max_temperature, [2000, 4000])
+    assert_same_rows(spark_rows(out.read_all(spark, "rows")), spark_rows(running.running_max_temperature(table, buckets=1)))
+    assert out.read(spark, "state").count() == 2001

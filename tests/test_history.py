@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from sensorflow.plans import history, keyvalue, readings
 from sensorflow.sinks.versions import Versions
-from sensorflow.streaming import jobs
-from sensorflow.streaming.sinks import file_sink, run_to_end
+from sensorflow.streaming import batches
+from sensorflow.streaming.sinks import run_to_end
 from sensorflow.streaming.sources import stream_readings
 from tests.compare import assert_same_rows, spark_rows
 from tests.plain import parse
@@ -114,10 +114,10 @@ def test_alarm_changes_across_restarts(spark, odd, scratch):
     cut = table.agg(F.percentile_approx("seq", 0.4)).first()[0]
     for part in (table.where(F.col("seq") <= cut), table.where(F.col("seq") > cut)):
         part.write.mode("append").parquet(f"{scratch}/in/{len(os.listdir(scratch))}")
-        run_to_end(jobs.alarm_changes(stream_readings(spark, f"{scratch}/in"), file_sink(f"{scratch}/out", f"{scratch}/ckpt")))
+        run_to_end(batches.alarm_changes(stream_readings(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ckpt"))
     alarm, expected = defaultdict(bool), []
     for seq, i, t in sorted(map(tuple, table.select("seq", "id", "temperature").collect()), key=lambda r: r[0]):
         if measured(t) and (t > 30) != alarm[i]:
             alarm[i] = t > 30
             expected.append((seq, i, t if t > 30 else None, "高温报警" if t > 30 else "正常"))
-    assert_same_rows(spark_rows(spark.read.parquet(f"{scratch}/out")), expected)
+    assert_same_rows(spark_rows(Versions(f"{scratch}/out").read_all(spark, "rows")), expected)

@@ -15,7 +15,8 @@ from sensorflow.operators import count_windows, running
 from sensorflow.operators.characters import character_count, running_character_count
 from sensorflow.operators.ingest import quarantine_split
 from sensorflow.sinks.keyvalue import FolderHashClient, read_folder_hash
-from sensorflow.streaming import jobs
+from sensorflow.sinks.versions import Versions
+from sensorflow.streaming import batches, jobs
 from sensorflow.streaming.sinks import changelog_sink, file_sink, latest_from_changelog, run_to_end
 from sensorflow.streaming.sources import stream_readings, stream_text_lines, stream_topic_capture
 from tests.compare import assert_same_rows, spark_rows
@@ -72,13 +73,13 @@ def run_in_two_waves(spark, rows, schema, order, ws, start, chunks=4):
 def test_stateful_reading_jobs_equal_batch(spark, scratch, op):
     rows = made_up_readings()
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    job = getattr(jobs, op)
+    job = getattr(batches, op)
     run_in_two_waves(spark, rows, SCHEMA, "seq", scratch,
-                     lambda src: job(stream_readings(spark, src, 1), file_sink(out, ckpt)))
+                     lambda src: job(stream_readings(spark, src, 1), out, ckpt))
     batch_df = spark.createDataFrame(rows, SCHEMA)
     expected = (count_windows.count_window_mean(batch_df, 10, 2, buckets=3) if op == "count_window_mean"
                 else getattr(running, op)(batch_df, buckets=3))
-    got = spark.read.parquet(out)
+    got = Versions(out).read_all(spark, "rows")
     assert_same_rows(spark_rows(got, expected.columns), spark_rows(expected))
 
 
@@ -105,10 +106,9 @@ def test_character_jobs_equal_batch(spark, scratch):
     batch_df = spark.createDataFrame(rows, TEXT_SCHEMA)
     out1, ck1 = os.path.join(scratch, "run"), os.path.join(scratch, "ck1")
     run_in_two_waves(spark, rows, TEXT_SCHEMA, "line_id", os.path.join(scratch, "a"),
-                     lambda src: jobs.running_character_count(stream_text_lines(spark, src, 1),
-                                                              file_sink(out1, ck1)))
+                     lambda src: batches.running_character_count(stream_text_lines(spark, src, 1), out1, ck1))
     expected = running_character_count(batch_df, buckets=2)
-    assert_same_rows(spark_rows(spark.read.parquet(out1), expected.columns), spark_rows(expected))
+    assert_same_rows(spark_rows(Versions(out1).read_all(spark, "rows"), expected.columns), spark_rows(expected))
 
     out2, ck2 = os.path.join(scratch, "tot"), os.path.join(scratch, "ck2")
     run_in_two_waves(spark, rows, TEXT_SCHEMA, "line_id", os.path.join(scratch, "b"),
