@@ -45,30 +45,41 @@ def find_licences(docs: DataFrame, threshold: float = 0.8, templates: list[tuple
                 .groupBy("template", "licence", "wording_size", "pair").agg(F.count("*").alias("wording_n")))
     ratio = threshold / (2 - threshold) - 1e-9  # rounding must not cut off a similarity of exactly the threshold
 
+    # Every word knows its line and where that begins and ends, so nothing is summed up again for a single hit.
     by_line = F.transform(F.split("text", "\n", -1), _words)
+    placed = lambda line, i: F.transform(line, lambda word, at: F.struct(
+        i.alias("line"), at.alias("from_first"), (F.size(line) - 2 - at).alias("to_last")))
     words = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
              .select("row", "doc_id", by_line.alias("by_line"))
-             .select("row", "doc_id", F.transform("by_line", F.size).alias("sizes"), F.flatten("by_line").alias("words"))
+             .select("row", "doc_id", F.size("by_line").alias("lines"), F.flatten("by_line").alias("words"),
+                     F.flatten(F.transform("by_line", placed)).alias("placed"))
              .where(F.size("words") > 1))
-    pairs = words.select("row", "doc_id", "sizes", F.posexplode(_pairs(F.col("words"))).alias("at", "pair"))
-    of_text = [F.first(c).alias(c) for c in ("doc_id", "sizes")]
+    pairs = words.select("row", "doc_id", "lines", F.size("words").alias("n_words"), F.posexplode(
+        F.zip_with(_pairs(F.col("words")), F.slice("placed", 1, F.size("words") - 1), lambda pair, at: F.struct(pair.alias("pair"), at.alias("at")))).alias("at", "p"))
+    place = F.struct("at", "p.at.line", (F.col("at") - F.col("p.at.from_first")).alias("first"), (F.col("at") + F.col("p.at.to_last")).alias("last"))
+    pairs = pairs.select("row", "doc_id", "lines", "n_words", "p.pair", place.alias("place"))
+    text_columns = ["doc_id", "lines", "n_words"]
+    of_text = [F.first(c).alias(c) for c in text_columns]
     # The templates are a short list that the caller passes as an argument, so they fit every task.
-    found = (pairs.join(F.broadcast(wordings.select("pair").distinct()), "pair").groupBy("row")
-             .agg(*of_text, F.collect_list(F.struct("pair", "at")).alias("found")))
-    places = (found.select("row", "doc_id", "sizes", F.inline("found")).groupBy("row", "pair")
-              .agg(*of_text, F.sort_array(F.collect_list("at")).alias("places")).join(F.broadcast(wordings), "pair"))
+    found = (pairs.join(F.broadcast(wordings.select("pair").distinct()), "pair").groupBy("row", "pair")
+             .agg(*of_text, F.sort_array(F.collect_list("place")).alias("places")).join(F.broadcast(wordings), "pair"))
     # A pair counts as often as the template has it: not if that many equal ones lie between it and the start.
-    counted = F.transform("places", lambda at, i: F.struct(at.alias("at"), F.when(
-        i >= F.col("wording_n"), F.get("places", (i - F.col("wording_n")).cast("int"))).otherwise(-1).alias("before")))
-    likely = (places.groupBy("row", "template", "licence", "wording_size")
+    counted = F.transform("places", lambda p, i: F.struct(p["at"].alias("at"), F.when(
+        i >= F.col("wording_n"), F.get("places", (i - F.col("wording_n")).cast("int"))["at"]).otherwise(-1).alias("before"),
+        p["line"].alias("line"), p["first"].alias("first"), p["last"].alias("last")))
+    likely = (found.groupBy("row", "template", "licence", "wording_size")
               .agg(*of_text, F.sum(F.least(F.size("places"), "wording_n")).alias("most"), F.sort_array(F.flatten(F.collect_list(counted))).alias("hits"))
               .where(F.col("most") >= F.col("wording_size") * ratio))
 
-    matches = (likely.select("row", "doc_id", "sizes", "template", "licence", F.explode(F.concat(_units(), _passages())).alias("m"))
-               .select("row", "doc_id", "sizes", "template", "licence", "m.*").where(F.col("similarity") >= threshold))
+    owner = ["row", "doc_id", "template", "licence"]
+    in_line = F.count_if((F.col("at") <= F.col("last")) & (F.col("before") < F.col("first")))
+    by_line = (likely.select(*owner, "wording_size", F.inline("hits")).groupBy(*owner, "wording_size", "line", "first", "last")
+               .agg(in_line.alias("common")).select(*owner, _match(True, *map(F.col, ("line", "first", "last", "common"))).alias("m")))
+    longer = likely.select(*owner, F.explode(F.concat(_whole_text(), _passages())).alias("m"))
+    matches = by_line.unionByName(longer).select(*owner, "m.*").where(F.col("similarity") >= threshold)
     best = F.max_by(F.struct("unit", "line", "first", "last", "common", "similarity", "template", "licence"),
                     F.struct("similarity", -F.col("template")))
-    single = matches.groupBy("row", "doc_id", "sizes", "unit", "line", "first", "last").agg(best.alias("m"))
+    single = matches.groupBy("row", "doc_id", "unit", "line", "first", "last").agg(best.alias("m"))
     rank = F.struct((~F.col("m.unit")).alias("passage"), (-F.col("m.common") * F.col("m.similarity")).alias("weight"), "m.template", "m.first", "m")
     chosen = F.aggregate("ranked", F.filter("ranked", lambda r: ~r["passage"]), lambda kept, r: F.when(
         r["passage"] & ~F.exists(kept, lambda k: (k["m"]["first"] <= r["m"]["last"]) & (r["m"]["first"] <= k["m"]["last"])),
@@ -84,26 +95,11 @@ def _match(unit: bool, line: Column, first: Column, last: Column, common: Column
                     last.cast("int").alias("last"), common.cast("int").alias("common"), similarity.alias("similarity"))
 
 
-def _line_of(at: Column) -> Column:
-    """The line that word ``at`` of the text is in."""
-    state = F.struct(F.lit(0).alias("line"), F.lit(0).alias("end"))
-    return F.aggregate("sizes", state, lambda s, n: F.struct(
-        (s["line"] + (s["end"] + n <= at).cast("int")).alias("line"), (s["end"] + n).alias("end")), lambda s: s["line"])
-
-
-def _units() -> Column:
-    """Every line with a word pair of the template, and a text of several lines as a whole."""
-    inside = lambda first, last: F.size(F.filter("hits", lambda h: h["at"].between(first, last) & (h["before"] < first)))
-    starts = F.array_distinct(F.transform("hits", lambda h: _line_of(h["at"])))
-
-    def line(i: Column) -> Column:
-        first = F.aggregate(F.slice("sizes", 1, i), F.lit(0), lambda s, n: s + n)
-        last = first + F.get("sizes", i) - 2
-        return _match(True, i, first, last, inside(first, last))
-
-    last = F.aggregate("sizes", F.lit(0), lambda s, n: s + n) - 2
-    whole = F.array(_match(True, F.lit(None), F.lit(0), last, inside(F.lit(0), last)))
-    return F.concat(F.transform(starts, line), F.when(F.size("sizes") > 1, whole).otherwise(F.slice(whole, 1, 0)))
+def _whole_text() -> Column:
+    """A text of several lines as a whole."""
+    last = F.col("n_words") - 2
+    whole = F.array(_match(True, F.lit(None), F.lit(0), last, F.size(F.filter("hits", lambda h: h["before"] < 0))))
+    return F.when(F.col("lines") > 1, whole).otherwise(F.slice(whole, 1, 0))
 
 
 def _passages() -> Column:
@@ -113,6 +109,6 @@ def _passages() -> Column:
     def run(h: Column, i: Column) -> Column:
         last = h["at"] + size - 1
         common = F.size(F.filter(F.slice("hits", i + 1, size), lambda o: (o["at"] <= last) & (o["before"] < h["at"])))
-        return _match(False, _line_of(h["at"]), h["at"], last, common)
+        return _match(False, h["line"], h["at"], last, common)
 
     return F.transform("hits", run)

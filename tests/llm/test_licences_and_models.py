@@ -166,3 +166,11 @@ def test_grades_are_ordered_and_predicted(spark):
     assert [r[0] for r in odd.select(model.place(odd["text"])).collect()][:2] == [0.0, 0.0]
     with pytest.raises(ValueError, match="no rated documents"):
         quality.fit(known, known.select("doc_id", "label").limit(0), "label")
+
+
+def test_a_licence_before_very_many_lines(spark):
+    """Made-up lines that each share a few words with the licence."""
+    wording = dict(TEMPLATES)["MIT"]
+    docs = [(1, wording, 0, "x"), (2, wording + "\nuse of the software" * 10_000, 0, "x")]
+    alone, among = (sorted(map(tuple, licences.find_licences(spark.createDataFrame([d], DOCS)).select("licence").collect())) for d in docs)
+    assert alone == among == [("MIT",)]
