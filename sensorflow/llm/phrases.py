@@ -51,15 +51,39 @@ class Passages:
         flat = np.array([terms.setdefault(t, len(terms)) for _, w in rows for t in w], np.int32)
         return cls([item for item, _ in rows], terms, flat, np.cumsum([0, *(len(w) for _, w in rows)]), window)
 
-    def rarest(self, frequency: np.ndarray) -> np.ndarray:
-        """For every term whether it is the rarest one of some window."""
-        chosen = np.zeros(len(self.terms), bool)
+    def anchors(self, frequency: np.ndarray, slop: int = 0) -> Anchors:
+        """The rarest place of every window: a match must have its term there."""
+        chosen = np.zeros(len(self.flat), bool)
+        reach = np.full(len(self.terms), -1)
         for a, b in zip(self.starts, self.starts[1:]):
             passage = self.flat[a:b]
             width = min(self.window, len(passage))
             windows = np.lib.stride_tricks.sliding_window_view(passage, width)
-            chosen[windows[np.arange(len(windows)), frequency[windows].argmin(axis=1)]] = True
-        return chosen
+            at = np.unique(np.arange(len(windows)) + frequency[windows].argmin(axis=1))
+            chosen[a + at] = True
+            np.maximum.at(reach, passage[at], width - 1 + slop)
+        places = np.flatnonzero(chosen)
+        places = places[np.argsort(self.flat[places], kind="stable")]
+        return Anchors(places, np.searchsorted(self.flat[places], np.arange(len(self.terms) + 1)), reach)
+
+    def candidates(self, anchors: Anchors, terms: np.ndarray, positions: np.ndarray, slop: int = 0) -> np.ndarray:
+        """Distinct passage and start in a document, from the anchors in it alone."""
+        owner = np.repeat(np.arange(len(self.items)), np.diff(self.starts))
+        counts = anchors.first[terms + 1] - anchors.first[terms]
+        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        place = anchors.places[np.repeat(anchors.first[terms], counts) + within]
+        start = np.repeat(positions, counts) - (place - self.starts[owner[place]])
+        back = np.arange(slop + 1)
+        return np.unique(np.column_stack([np.repeat(owner[place], slop + 1), (start[:, None] - back).ravel()]), axis=0)
+
+
+@dataclass
+class Anchors:
+    """Places in the passages that are looked up in documents; a term that is rare in one passage is no anchor of others."""
+
+    places: np.ndarray    # ordered by term
+    first: np.ndarray     # where each term's places begin
+    reach: np.ndarray     # how far from it, in words, a match may go on; -1 for terms without a place
 
 
 def _numbers(text: bytes | None, terms: dict[bytes, int]) -> np.ndarray:
@@ -83,24 +107,23 @@ def term_frequency(texts: DataFrame, terms: dict[bytes, int]) -> np.ndarray:
     return frequency
 
 
-def build_index(docs: DataFrame, passages: Passages, anchors: np.ndarray, slop: int = 0) -> DataFrame:
+def build_index(docs: DataFrame, passages: Passages, anchors: Anchors) -> DataFrame:
     """Postings per document: ``doc_id, digest, n_words, terms, positions``.
 
     A term of the passages is stored where an anchor stands close enough for
     both to belong to one window; no other place can take part in a match.
     ``docs`` has ``doc_id, digest, text`` (binary).
     """
-    reach = passages.window - 1 + slop
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths, terms, positions = [], [], []
             for text in batch.column(2):
                 found = _numbers(text.as_py(), passages.terms)
-                at = np.flatnonzero(anchors[found] & (found >= 0)) if len(anchors) else np.empty(0, np.int64)
+                reach = np.append(anchors.reach, -1)[found]
+                at = np.flatnonzero(reach >= 0)
                 near = np.zeros(len(found) + 1, np.int32)
-                np.add.at(near, np.maximum(at - reach, 0), 1)
-                np.add.at(near, np.minimum(at + reach + 1, len(found)), -1)
+                np.add.at(near, np.maximum(at - reach[at], 0), 1)
+                np.add.at(near, np.minimum(at + reach[at] + 1, len(found)), -1)
                 at = np.flatnonzero((np.cumsum(near[:-1]) > 0) & (found >= 0))
                 lengths.append(len(found))
                 terms.append(found[at])
@@ -112,31 +135,17 @@ def build_index(docs: DataFrame, passages: Passages, anchors: np.ndarray, slop:
     return docs.mapInArrow(run, "doc_id long, digest long, n_words long, terms array<int>, positions array<long>")
 
 
-def search(index: DataFrame, passages: Passages, anchors: np.ndarray, slop: int = 0) -> DataFrame:
+def search(index: DataFrame, passages: Passages, anchors: Anchors, slop: int = 0) -> DataFrame:
     """``doc_id, digest, n_words, matches``: the longest stretches in which every window of a passage occurs.
 
     A match is exact if all terms agree on one start. With ``slop``, stretches
     in which the starts lie up to ``slop`` words apart are returned as well.
     """
-    order = np.argsort(passages.flat, kind="stable")
-    first = np.searchsorted(passages.flat[order], np.arange(len(passages.terms) + 1))
-    owner = np.repeat(np.arange(len(passages.items)), np.diff(passages.starts))
-
-    def candidates(terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """Distinct passage and start, from the anchors' positions alone."""
-        hit = anchors[terms]
-        counts = (first[terms[hit] + 1] - first[terms[hit]])
-        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        place = order[np.repeat(first[terms[hit]], counts) + within]
-        start = np.repeat(positions[hit], counts) - (place - passages.starts[owner[place]])
-        back = np.arange(slop + 1)
-        return np.unique(np.column_stack([np.repeat(owner[place], slop + 1), (start[:, None] - back).ravel()]), axis=0)
-
     def matches(n_words: int, terms: np.ndarray, positions: np.ndarray) -> list[dict]:
         found = []
         if not len(terms):
             return found
-        for item, start in candidates(terms, positions):
+        for item, start in passages.candidates(anchors, terms, positions, slop):
             passage = passages.flat[passages.starts[item]:passages.starts[item + 1]]
             agree = np.zeros(len(passage), bool)
             for shift in range(slop + 1):
@@ -177,8 +186,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, slop: int
     for block in range(blocks):
         part = queries.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block)
         passages = Passages.of([tuple(r) for r in part.collect()], window)
-        anchors = passages.rarest(term_frequency(rows.select("text"), passages.terms))
-        index = materialized(build_index(rows, passages, anchors, slop))
+        anchors = passages.anchors(term_frequency(rows.select("text"), passages.terms), slop)
+        index = materialized(build_index(rows, passages, anchors))
         found.append(search(index, passages, anchors, slop))
     if blocks == 1:
         return found[0]

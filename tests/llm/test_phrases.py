@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from sensorflow.llm import phrases
@@ -80,3 +81,21 @@ def test_contaminated_documents_go(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(d[0] for d in docs if d[0] not in bad)
     assert phrases.drop_contaminated(frame.limit(0), spark.createDataFrame(items, ITEMS)).count() == 0
     assert phrases.drop_contaminated(frame, spark.createDataFrame([], ITEMS)).count() == len(docs)
+
+
+def test_a_short_item_adds_no_candidates_of_others():
+    """Made-up items of 60 words that all hold a common word, and a document; then that word becomes an item of its own."""
+    rng = np.random.default_rng(7)
+    words = lambda n: " ".join("the" if w % 8 == 0 else f"w{w}" for w in rng.integers(0, 3000, n)).encode()
+    items, text = [(str(i), words(60)) for i in range(300)], phrases.words(words(5000))
+
+    def candidates(rows):
+        passages = phrases.Passages.of(rows, 13)
+        numbers = np.array([passages.terms.get(w, -1) for w in text])
+        at = np.flatnonzero(numbers >= 0)
+        anchors = passages.anchors(np.bincount(numbers[at], minlength=len(passages.terms)))
+        return {(passages.items[i], int(start)) for i, start in passages.candidates(anchors, numbers[at], at)}
+
+    before, after = candidates(items), candidates([*items, ("The", b"The")])
+    assert {c for c in after if c[0] != "The"} == before
+    assert len(after) == len(before) + text.count(b"the")
