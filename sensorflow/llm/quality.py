@@ -86,7 +86,10 @@ class QualityModel:
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 4_000, shrinkage: float = 1e-5,
         doc_id: str = "doc_id", text: str = "text") -> QualityModel:
-    """Learn from up to ``max_rows`` rated documents; any number of distinct numeric ratings are the grades."""
+    """Learn from up to ``max_rows`` rated documents; any number of distinct numeric ratings are the grades.
+
+    Without any, grades are 0 and 1, and every text has the same chance of both.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordFeatures()
         for batch in batches:
@@ -97,7 +100,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: in
     sample = labelled_sample(docs, labels, label, max_rows, doc_id, text).withColumn("label", F.col("label").cast("double"))
     rows = sample.mapInArrow(run, "label double, columns array<long>, values array<double>").toPandas()
     if rows.empty:
-        raise ValueError("no rated documents to learn from")
+        return QualityModel([0.0, 1.0], [0.0], np.zeros(FEATURES))
     grades, grade = np.unique(rows["label"].to_numpy(), return_inverse=True)
     x = SparseRows.of(list(rows["columns"]), list(rows["values"]), FEATURES)
     cuts, n = len(grades) - 1, len(rows)

@@ -174,3 +174,12 @@ def test_a_licence_before_very_many_lines(spark):
     docs = [(1, wording, 0, "x"), (2, wording + "\nuse of the software" * 10_000, 0, "x")]
     alone, among = (sorted(map(tuple, licences.find_licences(spark.createDataFrame([d], DOCS)).select("licence").collect())) for d in docs)
     assert alone == among == [("MIT",)]
+
+
+def test_quality_without_ratings_or_documents(spark):
+    docs = spark.createDataFrame([(1, "some words", 0, "x"), (2, None, 0, "x")], DOCS)
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    model = quality.fit(docs, labels)
+    place = docs.select(model.place(docs["text"]).alias("p")).select(model.expected(F.col("p")).alias("e"), model.above(F.col("p"), 0).alias("a"))
+    assert [tuple(r) for r in place.collect()] == [(0.5, 0.5)] * 2
+    assert quality.fit(docs.limit(0), labels).grades == [0.0, 1.0]
