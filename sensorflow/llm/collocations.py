@@ -2,8 +2,8 @@
 
 Every run of up to ``LONGEST`` words has a fingerprint, computed for all places
 at once from prefix sums of a polynomial. A first pass counts the fingerprints of
-words and word pairs. A second one counts longer runs where all their pairs are
-frequent, and remembers one occurrence of each. Only what is frequent is then
+words and word pairs, the next one those of three words whose pairs are frequent,
+and the last one all that may still be frequent, with one occurrence of each. Only what is frequent is then
 read from the texts at that occurrence; fingerprints that turn out to stand for
 several phrases are counted again by text.
 """
@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,32 +124,37 @@ def count_phrases(docs: DataFrame, least: int, print_bits: int = 64) -> DataFram
     """
     mask = np.uint64((1 << print_bits) - 1)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for langs, _, runs in _chunks(batches):
-            for size in (1, 2):
-                places = runs.places(size)
-                keys, n = np.unique(_keys(langs, runs, places, runs.prints(places, size) & mask), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int32))], ["key", "n"])
-
-    frequent = (docs.mapInArrow(count, "key long, n int").groupBy("key").agg(F.sum("n").alias("n"))
-                .where(F.col("n") >= least).select("key"))
-    context = docs.sparkSession.sparkContext
-    bits = context.broadcast(_filter(frequent))
-
-    def candidates(langs: list[str], runs: WordRuns) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Size, places and fingerprints of the runs that may be frequent."""
-        pairs = np.zeros(len(runs.words) + LONGEST, bool)
-        for size in range(1, LONGEST + 1):
+    def candidates(langs: list[str], runs: WordRuns, bits: np.ndarray | None, known: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Size, places and fingerprints of the runs that may be frequent, with ``bits`` about those of up to ``known`` words."""
+        shorter = np.ones(len(runs.words) + 2, bool)
+        for size in range(1, max(known, 1) + 2):
             places = runs.places(size)
-            if size > 2:
-                places = places[np.all([pairs[places + i] for i in range(size - 1)], axis=0)]
+            places = places[shorter[places] & shorter[places + 1]] if size > 1 else places
             prints = runs.prints(places, size) & mask
-            if size <= 2:
-                near = _inside(_keys(langs, runs, places, prints), bits.value)
+            if size <= known:
+                near = _inside(_keys(langs, runs, places, prints), bits)
                 places, prints = places[near], prints[near]
-                pairs[places] = size == 2
+                shorter = np.zeros(len(runs.words) + 2, bool)
+                shorter[places] = True
             yield size, places, prints
 
+    def frequent(known: int, bits: Broadcast | None) -> np.ndarray:
+        """Bits about the runs one word longer than ``known``; words and pairs are counted together."""
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for langs, _, runs in _chunks(batches):
+                for size, places, prints in candidates(langs, runs, bits and bits.value, known):
+                    if size > known:
+                        keys, n = np.unique(_keys(langs, runs, places, prints), return_counts=True)
+                        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int32))], ["key", "n"])
+
+        counts = docs.mapInArrow(count, "key long, n int").groupBy("key").agg(F.sum("n").alias("n"))
+        return _filter(counts.where(F.col("n") >= least).select("key"))
+
+    context = docs.sparkSession.sparkContext
+    bits = context.broadcast(frequent(0, None))
+    for known in range(2, LONGEST - 1):
+        bits = context.broadcast(bits.value | frequent(known, bits))
+
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for langs, digests, runs in _chunks(batches):
             names, owner = np.unique(langs, return_inverse=True)
@@ -156,7 +162,7 @@ def count_phrases(docs: DataFrame, least: int, print_bits: int = 64) -> DataFram
             total = np.bincount(owner[runs.text[~runs.breaks]], minlength=len(names))
             zeros = np.zeros(len(names), np.int64)
             yield _rows(names, 0, zeros, zeros, zeros, zeros, zeros, total)
-            for size, places, prints in candidates(langs, runs):
+            for size, places, prints in candidates(langs, runs, bits.value, LONGEST - 1):
                 lang, check = owner[runs.text[places]], runs.prints(places, size, 1).view(np.int64)
                 order = np.lexsort([prints, lang])
                 lang, prints, check, places = lang[order], prints[order], check[order], places[order]
@@ -178,7 +184,7 @@ def count_phrases(docs: DataFrame, least: int, print_bits: int = 64) -> DataFram
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for langs, _, runs in _chunks(batches):
-            for size, places, prints in candidates(langs, runs):
+            for size, places, prints in candidates(langs, runs, bits.value, LONGEST - 1):
                 keys = _keys(langs, runs, places, prints)
                 near = _inside(keys, shared_bits.value)
                 places = places[near]
