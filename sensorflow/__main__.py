@@ -9,10 +9,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from sensorflow.plans import history, keyvalue, lines, readings, redistribution, text, topic
+from sensorflow.plans import fleet, history, keyvalue, lines, readings, redistribution, text, topic
 from sensorflow.session import build_session
 
-MODULES = (readings, lines, text, topic, keyvalue, redistribution, history)
+MODULES = (readings, fleet, lines, text, topic, keyvalue, redistribution, history)
 EXCLUDE = {"threshold_outputs", "latest_reading_fields", "strict_line_fields", "newest_topic_fields", "merged_history", "write_reading_history"}
 
 
