@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.llm.licence_templates import TEMPLATES
+from sensorflow.llm.tables import join_side, materialized
 
 WORD = r"[\p{L}\p{N}]+"
 
@@ -45,31 +46,23 @@ def find_licences(docs: DataFrame, threshold: float = 0.8, templates: list[tuple
                 .groupBy("template", "licence", "wording_size", "pair").agg(F.count("*").alias("wording_n")))
     ratio = threshold / (2 - threshold) - 1e-9  # rounding must not cut off a similarity of exactly the threshold
 
-    # Every word knows its line and where that begins and ends, so nothing is summed up again for a single hit.
-    by_line = F.transform(F.split("text", "\n", -1), _words)
-    placed = lambda line, i: F.transform(line, lambda word, at: F.struct(
-        i.alias("line"), at.alias("from_first"), (F.size(line) - 2 - at).alias("to_last")))
-    words = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-             .select("row", "doc_id", by_line.alias("by_line"))
-             .select("row", "doc_id", F.size("by_line").alias("lines"), F.flatten("by_line").alias("words"),
-                     F.flatten(F.transform("by_line", placed)).alias("placed"))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("digest"))
+    words = (texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "digest", _words(F.col("text")).alias("words"))
              .where(F.size("words") > 1))
-    pairs = words.select("row", "doc_id", "lines", F.size("words").alias("n_words"), F.posexplode(
-        F.zip_with(_pairs(F.col("words")), F.slice("placed", 1, F.size("words") - 1), lambda pair, at: F.struct(pair.alias("pair"), at.alias("at")))).alias("at", "p"))
-    place = F.struct("at", "p.at.line", (F.col("at") - F.col("p.at.from_first")).alias("first"), (F.col("at") + F.col("p.at.to_last")).alias("last"))
-    pairs = pairs.select("row", "doc_id", "lines", "n_words", "p.pair", place.alias("place"))
-    text_columns = ["doc_id", "lines", "n_words"]
-    of_text = [F.first(c).alias(c) for c in text_columns]
+    pairs = words.select("row", "doc_id", "digest", F.posexplode(_pairs(F.col("words"))).alias("at", "pair"))
+    of_text = [F.first(c).alias(c) for c in ("doc_id", "digest")]
     # The templates are a short list that the caller passes as an argument, so they fit every task.
-    found = (pairs.join(F.broadcast(wordings.select("pair").distinct()), "pair").groupBy("row", "pair")
-             .agg(*of_text, F.sort_array(F.collect_list("place")).alias("places")).join(F.broadcast(wordings), "pair"))
+    found = (pairs.join(F.broadcast(wordings.select("pair").distinct()), "pair").groupBy("row")
+             .agg(*of_text, F.collect_list(F.struct("pair", "at")).alias("found")))
+    places = (found.select("row", "doc_id", "digest", F.inline("found")).groupBy("row", "pair")
+              .agg(*of_text, F.sort_array(F.collect_list("at")).alias("places")).join(F.broadcast(wordings), "pair"))
     # A pair counts as often as the template has it: not if that many equal ones lie between it and the start.
-    counted = F.transform("places", lambda p, i: F.struct(p["at"].alias("at"), F.when(
-        i >= F.col("wording_n"), F.get("places", (i - F.col("wording_n")).cast("int"))["at"]).otherwise(-1).alias("before"),
-        p["line"].alias("line"), p["first"].alias("first"), p["last"].alias("last")))
-    likely = (found.groupBy("row", "template", "licence", "wording_size")
+    counted = F.transform("places", lambda at, i: F.struct(at.alias("at"), F.when(
+        i >= F.col("wording_n"), F.get("places", (i - F.col("wording_n")).cast("int"))).otherwise(-1).alias("before")))
+    likely = (places.groupBy("row", "template", "licence", "wording_size")
               .agg(*of_text, F.sum(F.least(F.size("places"), "wording_n")).alias("most"), F.sort_array(F.flatten(F.collect_list(counted))).alias("hits"))
               .where(F.col("most") >= F.col("wording_size") * ratio))
+    likely = materialized(_with_lines(materialized(likely), texts))
 
     owner = ["row", "doc_id", "template", "licence"]
     in_line = F.count_if((F.col("at") <= F.col("last")) & (F.col("before") < F.col("first")))
@@ -88,6 +81,24 @@ def find_licences(docs: DataFrame, threshold: float = 0.8, templates: list[tuple
             .select("doc_id", F.explode(chosen).alias("r")).select("doc_id", "r.m.line", "r.m.licence", "r.m.similarity"))
 
 
+def _with_lines(likely: DataFrame, texts: DataFrame) -> DataFrame:
+    """``likely`` with the line of every hit, and where that begins and ends; only the lines of likely texts are counted."""
+    sizes = F.transform(F.split("text", "\n", -1), lambda line: F.size(_words(line)))
+    lines = (texts.join(join_side(likely.select("digest").distinct()), "digest", "left_semi").groupBy("digest")
+             .agg(F.first("text").alias("text")).select("digest", sizes.alias("sizes")))
+    in_line = lambda n, i: F.transform(F.slice(F.sequence(F.lit(0), n), F.lit(1), n), lambda at: F.struct(
+        i.alias("line"), at.alias("from_first"), (n - 2 - at).alias("to_last")))
+    # A table function in between keeps Spark from numbering the words again for every hit.
+    rows = likely.join(lines, "digest").select(F.inline(F.array(F.struct(
+        "row", "doc_id", "template", "licence", "wording_size", "hits", F.size("sizes").alias("lines"),
+        F.flatten(F.transform("sizes", in_line)).alias("placed")))))
+    at = lambda h: F.get("placed", h["at"])
+    hits = F.transform("hits", lambda h: F.struct(
+        h["at"].alias("at"), h["before"].alias("before"), at(h)["line"].alias("line"),
+        (h["at"] - at(h)["from_first"]).alias("first"), (h["at"] + at(h)["to_last"]).alias("last")))
+    return rows.select("row", "doc_id", "template", "licence", "wording_size", "lines", F.size("placed").alias("n_words"), hits.alias("hits"))
+
+
 def _match(unit: bool, line: Column, first: Column, last: Column, common: Column) -> Column:
     """A run of word pairs from ``first`` to ``last`` with ``common`` of them in the template."""
     similarity = 2 * common / (last - first + 1 + F.col("wording_size"))
