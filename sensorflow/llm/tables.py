@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.session import scratch_path, shared_dir
@@ -30,10 +30,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_side(narrow: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def join_side(narrow: DataFrame, max_rows: int = BROADCAST_ROWS, size: Column | None = None) -> DataFrame:
     """``narrow`` computed once, and marked for broadcast only if it has at most ``max_rows`` rows.
 
-    Meant for tables of a few numbers a row; larger ones take part in a shuffled join.
+    Meant for tables of a few numbers a row; larger ones take part in a shuffled
+    join. Where rows hold arrays, ``size`` says for how many rows each one counts.
     """
     narrow = materialized(narrow)
-    return F.broadcast(narrow) if narrow.count() <= max_rows else narrow
+    rows = narrow.count() if size is None else narrow.agg(F.sum(size)).first()[0] or 0
+    return F.broadcast(narrow) if rows <= max_rows else narrow
