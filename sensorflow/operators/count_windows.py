@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.operators.keys import KEY_COLS, with_key
-from sensorflow.operators.scan import BUCKET, add_order_bucket
+from sensorflow.operators.scan import BUCKET, add_order_bucket, buckets_in, deal
 
 UNBOUNDED = Window.unboundedPreceding
 _POS = "_pos"
@@ -42,7 +42,8 @@ def count_window_mean(df: DataFrame, size: int = 10, slide: int = 2, key: str =
     d = df.where(F.col(value).isNotNull()).select(key, order, value)
     d = add_order_bucket(with_key(d, key), order, buckets)
 
-    summary = d.groupBy(*KEY_COLS, BUCKET).agg(F.count("*").alias("_bn"))
+    parts = buckets_in(d)
+    summary = deal(d.groupBy(*KEY_COLS, BUCKET).agg(F.count("*").alias("_bn")), KEY_COLS, parts)
     earlier = Window.partitionBy(*KEY_COLS).orderBy(BUCKET).rowsBetween(UNBOUNDED, -1)
     # The carry row holds (rows in earlier buckets, rows in this bucket) as one
     # struct, so both branches below read the same columns and share one shuffle.
@@ -50,7 +51,7 @@ def count_window_mean(df: DataFrame, size: int = 10, slide: int = 2, key: str =
         F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("before"), F.col("_bn").alias("rows")
     ).alias("_carry"), F.lit(0).alias(_POS))
     data = d.withColumn(_POS, F.lit(1))
-    u = data.unionByName(carry, allowMissingColumns=True)
+    u = deal(data.unionByName(carry, allowMissingColumns=True), [*KEY_COLS, BUCKET], parts)
 
     # Every window below uses this one ordering: the carry row comes first.
     run = Window.partitionBy(*KEY_COLS, BUCKET).orderBy(_POS, order)
@@ -68,8 +69,8 @@ def count_window_mean(df: DataFrame, size: int = 10, slide: int = 2, key: str =
 
     head = F.col("_lrn") < size
     tail = F.col("_lrn") > F.col("_c.rows") - (size - 1)
-    edge = (u.where((F.col(_POS) == 1) & (head | tail))
-            .select(*KEY_COLS, key, order, value, "n", head.alias("_head")))
+    edge = deal(u.where((F.col(_POS) == 1) & (head | tail))
+                .select(*KEY_COLS, key, order, value, "n", head.alias("_head")), KEY_COLS, parts)
     frame = Window.partitionBy(*KEY_COLS).orderBy("n").rangeBetween(-(size - 1), 0)
     edge_fires = (edge.withColumn("mean_temperature", F.avg(value).over(frame))
                   .where(F.col("_head") & fires)

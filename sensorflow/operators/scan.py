@@ -9,7 +9,9 @@ row holding the aggregate of all earlier buckets of its key. The carry-in comes
 from a per-``(key, bucket)`` summary, which is tiny (one row per key and
 bucket), so a hot key costs as many tasks as it has buckets.
 
-Only the summary window runs per key, over at most ``buckets`` rows each.
+Only the summary window runs per key, over at most ``buckets`` rows each. Rows are
+dealt over a number of partitions that grows with the buckets, so a task has about
+as many rows, and needs as much memory, for any size of the table.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 ROWS_PER_BUCKET = 1_000_000
+PARTITIONS_PER_BUCKET = 2
 SAMPLE_PER_BUCKET = 64
 SAMPLE_SEED = 17
 
@@ -53,7 +56,19 @@ def add_order_bucket(df: DataFrame, order: str | Column, buckets: int | None = N
     tmp = "_order_as_double"
     bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=BUCKET, handleInvalid="keep")
     out = bucketizer.transform(df.withColumn(tmp, _as_double(o)))
-    return out.withColumn(BUCKET, F.col(BUCKET).cast("int")).drop(tmp)
+    return out.withColumn(BUCKET, F.col(BUCKET).cast("int").alias(BUCKET, metadata={"buckets": len(splits) - 1})).drop(tmp)
+
+
+def buckets_in(df: DataFrame) -> int:
+    """Into how many buckets :func:`add_order_bucket` has cut ``df``."""
+    return df.schema[BUCKET].metadata.get("buckets", 1)
+
+
+def deal(df: DataFrame, columns: list[str], buckets: int) -> DataFrame:
+    """``df`` partitioned by ``columns`` if so many buckets need more partitions than the session uses by default."""
+    partitions = PARTITIONS_PER_BUCKET * buckets
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, *columns) if partitions > usual else df
 
 
 def _quantiles(probe: DataFrame, buckets: int, total: int) -> list[float]:

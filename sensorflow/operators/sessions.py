@@ -7,9 +7,8 @@ Scale: a key's rows are cut into time buckets of about equal row counts.
 Sessions are found inside each ``(key, bucket)`` and aggregated there (the
 shuffle for the window also serves the aggregate). Only the first and last
 local session of each bucket can continue across a bucket edge, so the merge
-runs over at most two rows per key and bucket; interior sessions are final.
-Merged pieces are combined by a grouped aggregate with partial aggregation, so
-a week-long session of a hot key is never gathered row by row in one task.
+runs over at most two rows per key and bucket, so a week-long session of a hot
+key is never gathered row by row in one task. Interior sessions are final.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.operators.keys import KEY_COLS, with_key
-from sensorflow.operators.scan import BUCKET, add_order_bucket
+from sensorflow.operators.scan import BUCKET, add_order_bucket, buckets_in, deal
 
 UNBOUNDED = Window.unboundedPreceding
 
@@ -37,6 +36,8 @@ def gap_sessions(df: DataFrame, key: str = "id", time: str = "received_at", gap_
     t_us = F.unix_micros(F.col(time))
     d = df.select(key, order, value, t_us.alias("_t"))
     d = add_order_bucket(with_key(d, key), "_t", buckets)
+    n = buckets_in(d)
+    d = deal(d, [*KEY_COLS, BUCKET], n)
 
     ordered = Window.partitionBy(*KEY_COLS, BUCKET).orderBy("_t", order)
     prev = F.lag("_t").over(ordered)
@@ -55,20 +56,18 @@ def gap_sessions(df: DataFrame, key: str = "id", time: str = "received_at", gap_
     is_edge = (F.col("_lsid") == 1) | (F.col("_lsid") == F.col("_nsess"))
     interior = local.where(~is_edge).withColumn("_gstart", F.col("_start"))
 
-    edges = local.where(is_edge)
+    edges = deal(local.where(is_edge), KEY_COLS, n)
     by_key = Window.partitionBy(*KEY_COLS).orderBy(BUCKET, "_lsid")
     prev_last = F.lag("_last").over(by_key)
     starts_new = (F.col("_lsid") > 1) | prev_last.isNull() | (F.col("_start") - prev_last > gap_us)
     edges = edges.withColumn("_new", starts_new).withColumn(
         "_gstart", F.max(F.when(F.col("_new"), F.col("_start"))).over(by_key.rowsBetween(UNBOUNDED, 0)))
-    edges = edges.drop("_new")
-
-    pieces = interior.unionByName(edges)
-    sessions = pieces.groupBy(*KEY_COLS, key, "_gstart").agg(
+    merged = edges.groupBy(*KEY_COLS, key, "_gstart").agg(
         F.max("_last").alias("_last"), F.sum("count").alias("count"),
         F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq"),
         F.max("max_temperature").alias("max_temperature"),
         F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
+    sessions = merged.unionByName(interior.select(*merged.columns))
     return sessions.select(
         key,
         F.timestamp_micros(F.col("_gstart")).alias("session_start"),

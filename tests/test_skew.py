@@ -60,3 +60,14 @@ def test_running_aggregate_with_computed_key_and_any_merge(spark):
         got = running.running_aggregate(df, {"lowest": (F.col("temperature"), F.min)}, F.substring("id", 1, 2),
                                         include_current=False, buckets=buckets)
         assert_same_rows(spark_rows(got, ["seq", "lowest"]), expected)
+
+
+def test_partitions_grow_with_the_buckets(spark):
+    """A task's share of the rows, and so its memory, stays the same for larger tables."""
+    df = skewed(spark)
+    timed = df.withColumn("received_at", F.timestamp_seconds((F.col("timestamp") / 1000).cast("long")))
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for op in (lambda b: sessions.gap_sessions(timed, gap_seconds=2, buckets=b),
+               lambda b: count_windows.count_window_mean(df, 10, 2, buckets=b)):
+        sizes = [r["count"] for r in op(32).groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) > 4 * usual and max(sizes) < sum(sizes) / 4
