@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.operators.keys import KEY_COLS, with_key
-from sensorflow.operators.scan import BUCKET, add_order_bucket
+from sensorflow.operators.scan import BUCKET, add_order_bucket, buckets_in, deal
 
 _POS = "_pos"      # 0 for the carry-in row of a bucket, 1 for data rows
 UNBOUNDED = Window.unboundedPreceding
@@ -53,16 +53,17 @@ def running_aggregate(df: DataFrame, aggregates: Aggregates,
     d = with_key(df, key)
     if BUCKET not in df.columns:
         d = add_order_bucket(d, order[0], buckets)
+    n = buckets_in(d)
     data = d.withColumns({parts[name]: value for name, (value, _) in aggregates.items()} | {_POS: F.lit(1)})
     summary = data.groupBy(*KEY_COLS, BUCKET).agg(*[fn(F.col(c)).alias(c) for c, fn in merge.items()])
     if start is not None:
         summary = summary.unionByName(start.select(
             *KEY_COLS, F.lit(BEFORE_ALL).alias(BUCKET), *[F.col(name).alias(c) for name, c in parts.items()]))
     earlier = Window.partitionBy(*KEY_COLS).orderBy(BUCKET).rowsBetween(UNBOUNDED, -1)
-    carry = summary.withColumns({c: fn(F.col(c)).over(earlier) for c, fn in merge.items()} | {_POS: F.lit(0)})
+    carry = deal(summary, KEY_COLS, n).withColumns({c: fn(F.col(c)).over(earlier) for c, fn in merge.items()} | {_POS: F.lit(0)})
     w = (Window.partitionBy(*KEY_COLS, BUCKET).orderBy(_POS, *order)
          .rowsBetween(UNBOUNDED, 0 if include_current else -1))
-    res = (data.unionByName(carry, allowMissingColumns=True)
+    res = (deal(data.unionByName(carry, allowMissingColumns=True), [*KEY_COLS, BUCKET], n)
            .withColumns({name: merge[c](F.col(c)).over(w) for name, c in parts.items()}))
     return res.where(F.col(_POS) == 1).drop(*merge, _POS, BUCKET, *KEY_COLS)
 
