@@ -224,10 +224,10 @@ def test_running_best_fold_matches_batch_on_ties_and_nan(spark, scratch, seed):
     rows = made_up_readings(150, seed)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     run_in_two_waves(spark, rows, SCHEMA, "seq", scratch,
-                     lambda src: jobs.running_max_reading(stream_readings(spark, src, 1), file_sink(out, ckpt)),
+                     lambda src: batches.running_max_reading(stream_readings(spark, src, 1), out, ckpt),
                      chunks=6)
     expected = running.running_max_reading(spark.createDataFrame(rows, SCHEMA), buckets=2)
-    assert_same_rows(spark_rows(spark.read.parquet(out), expected.columns), spark_rows(expected))
+    assert_same_rows(spark_rows(Versions(out).read_all(spark, "rows"), expected.columns), spark_rows(expected))
 
 
 @pytest.mark.parametrize("size,slide", [(5, 3), (3, 3)])
@@ -235,7 +235,6 @@ def test_stream_count_window_other_shapes(spark, scratch, size, slide):
     rows = made_up_readings(200, 9)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     run_in_two_waves(spark, rows, SCHEMA, "seq", scratch,
-                     lambda src: jobs.count_window_mean(stream_readings(spark, src, 1), file_sink(out, ckpt),
-                                                        size, slide))
+                     lambda src: batches.count_window_mean(stream_readings(spark, src, 1), out, ckpt, size, slide))
     expected = count_windows.count_window_mean(spark.createDataFrame(rows, SCHEMA), size, slide, buckets=3)
-    assert_same_rows(spark_rows(spark.read.parquet(out), expected.columns), spark_rows(expected))
+    assert_same_rows(spark_rows(Versions(out).read_all(spark, "rows"), expected.columns), spark_rows(expected))
